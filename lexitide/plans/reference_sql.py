@@ -1,0 +1,3 @@
+"""DuckDB SQL that states what the jobs compute, over the same tables as views."""
+
+ORACLE_SQL: dict[str, str] = {}
