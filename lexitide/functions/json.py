@@ -1,4 +1,4 @@
-"""Column expressions that decode message JSON.
+"""Decoding of JSON messages.
 
 A message is a JSON object of which only ``id``, ``text`` and ``lang`` matter.
 ``from_json`` reads just those three keys, each as a ``variant`` so that the
@@ -9,11 +9,17 @@ corrupt-record column.
 Type rules: ``text`` and ``lang`` count only when they are JSON strings, ``id``
 only when it is a JSON integer that fits in a bigint.  A missing key is SQL
 null; an explicit JSON ``null`` is a variant whose type is ``VOID``.
+
+Decoding is written as successive projections: the parsed struct is its own
+column, so the optimizer keeps one ``from_json`` per row instead of inlining
+the parse into every field that reads it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -24,6 +30,8 @@ MESSAGE_FIELDS_DDL = f"id variant, text variant, lang variant, {CORRUPT_COLUMN}
 # White space that JSON allows around a value.
 JSON_WHITESPACE = " \t\n\r"
 
+MESSAGE_COLUMNS = ["is_object", "has_text", "id", "text", "has_lang", "lang", "is_json"]
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,37 +53,46 @@ def utf8_text(payload: Column | str) -> Column:
     return F.when(F.is_valid_utf8(p), p.cast("string"))
 
 
-def parse_message(text: Column | str) -> Column:
-    """Parse a JSON message into ``struct<is_object, has_text, id, text, lang, has_lang>``.
+def decode_messages(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns, ``_msg`` (the text) and the decoded message fields.
+
+    * ``is_object``: the whole text is one JSON object.  Text that opens with
+      ``{`` must also close with ``}``, which rejects trailing garbage that a
+      lenient parser would skip.
+    * ``has_text`` / ``has_lang``: the key is present, whatever its value.
+    * ``id``, ``text``, ``lang``: typed values, null on a type mismatch.
+    * ``is_json``: for non-objects, whether the text is valid JSON at all
+      (only evaluated for the rare rows that are not objects).
 
-    ``is_object`` is true only when the whole text is one JSON object.  Every
-    other field is null when ``is_object`` is false.  ``has_text`` and
-    ``has_lang`` say whether the key is present at all, whatever its value.
+    All fields but ``is_object`` are null when ``is_object`` is false.
     """
-    s = _col(text)
-    j = F.from_json(
-        s,
-        MESSAGE_FIELDS_DDL,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
+    keep = list(keep)
+    staged = df.select(*keep, text.alias("_msg"))
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    parsed = staged.select(
+        *keep,
+        "_msg",
+        F.from_json("_msg", MESSAGE_FIELDS_DDL, opts).alias("_j"),
+        F.btrim("_msg", F.lit(JSON_WHITESPACE)).alias("_bare"),
     )
-    bare = F.btrim(s, F.lit(JSON_WHITESPACE))
+    j = F.col("_j")
+    bare = F.col("_bare")
     is_object = F.coalesce(
-        j.isNotNull()
-        & j[CORRUPT_COLUMN].isNull()
-        & bare.startswith("{")
-        & bare.endswith("}"),
+        j.isNotNull() & j[CORRUPT_COLUMN].isNull() & bare.startswith("{") & bare.endswith("}"),
         F.lit(False),
     )
-    return F.struct(
-        is_object.alias("is_object"),
-        F.when(is_object, j["text"].isNotNull()).alias("has_text"),
-        F.when(is_object, variant_bigint(j["id"])).alias("id"),
-        F.when(is_object, variant_string(j["text"])).alias("text"),
-        F.when(is_object, j["lang"].isNotNull()).alias("has_lang"),
-        F.when(is_object, variant_string(j["lang"])).alias("lang"),
-        # Valid JSON that is not an object.  Text that opens with "{" but is not
-        # a whole object is malformed, however much of it a lenient parser reads.
+    flagged = parsed.select(*keep, "_msg", "_j", "_bare", is_object.alias("is_object"))
+    obj = F.col("is_object")
+    return flagged.select(
+        *keep,
+        "_msg",
+        "is_object",
+        F.when(obj, j["text"].isNotNull()).alias("has_text"),
+        F.when(obj, variant_bigint(j["id"])).alias("id"),
+        F.when(obj, variant_string(j["text"])).alias("text"),
+        F.when(obj, j["lang"].isNotNull()).alias("has_lang"),
+        F.when(obj, variant_string(j["lang"])).alias("lang"),
         F.when(
-            ~is_object, ~F.coalesce(bare.startswith("{"), F.lit(False)) & F.try_parse_json(s).isNotNull()
+            ~obj, ~F.coalesce(bare.startswith("{"), F.lit(False)) & F.try_parse_json("_msg").isNotNull()
         ).alias("is_json"),
     )

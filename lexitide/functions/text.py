@@ -12,9 +12,12 @@ JVM.
   tokenized as a document, and finally repeats are dropped and the words are
   sorted.
 
-The stop-word filter is written as ``NOT word IN (...)``; with more than a
-handful of words Catalyst turns it into an ``INSET`` hash lookup, so the cost
-per token does not grow with the list.
+The stop-word test is ``word IN (...)``, which Catalyst turns into an
+``INSET`` hash lookup, so the cost per token does not grow with the list.
+Where order and repeats matter (``document_tokens``) it runs inside a
+``filter`` lambda; the hot paths avoid the lambda: training tests exploded
+tokens one per row (``unless_stop_word``) and messages, which need distinct
+words anyway, use ``array_except`` (``distinct_non_stop``).
 """
 
 from __future__ import annotations
@@ -65,6 +68,27 @@ def document_tokens(
     return drop_stop_words(word_runs(text, pattern), stop_words)
 
 
+def unless_stop_word(word: Column | str, stop_words: Sequence[str]) -> Column:
+    """The word itself, or null when it is a stop word.
+
+    Used on exploded tokens, where the test is an ordinary generated
+    expression rather than a lambda evaluated element by element.
+    """
+    w = _col(word)
+    words = sorted(set(stop_words))
+    if not words:
+        return w
+    return F.when(w.isin(words), F.lit(None).cast("string")).otherwise(w)
+
+
+def distinct_non_stop(tokens: Column | str, stop_words: Sequence[str]) -> Column:
+    """Distinct tokens that are not stop words (order not kept)."""
+    words = sorted(set(stop_words))
+    if not words:
+        return F.array_distinct(_col(tokens))
+    return F.array_except(_col(tokens), F.array(*[F.lit(w) for w in words]))
+
+
 def token_count(tokens: Column | str) -> Column:
     """Number of tokens, repeats included, as a bigint."""
     return F.size(_col(tokens)).cast("bigint")
@@ -90,7 +114,7 @@ def message_words(
     the message analyzer equal to the training analyzer up to de-duplication.
     """
     source = strip_non_printable(text) if strip else _col(text)
-    return F.array_sort(F.array_distinct(document_tokens(source, stop_words, pattern)))
+    return F.array_sort(distinct_non_stop(word_runs(source, pattern), stop_words))
 
 
 def trim_line(line: Column | str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.functions.text import WORD_PATTERN, document_tokens
+from lexitide.functions.text import WORD_PATTERN, distinct_non_stop, word_runs
 from lexitide.sources.corpus import COMMENT_COLUMNS
 from lexitide.sources.model_store import decode_index
 
@@ -30,7 +30,7 @@ def corpus_validation(comments: DataFrame, stop_words: Sequence[str], pattern: s
     ids likewise per id.  Both are exact grouped counts with map-side partial
     aggregation, so a heavily repeated row collapses before the shuffle.
     """
-    tokens = document_tokens("body", stop_words, pattern)
+    kept = distinct_non_stop(word_runs("body", pattern), stop_words)
 
     def n(cond):
         return F.count(F.when(cond, True))
@@ -41,7 +41,7 @@ def corpus_validation(comments: DataFrame, stop_words: Sequence[str], pattern: s
         n(F.col("body").isNull()).alias("null_body"),
         n(F.col("body") == "").alias("empty_body"),
         n(F.col("body").isin("[deleted]", "[removed]")).alias("deleted_body"),
-        n(F.col("subreddit").isNotNull() & (F.size(tokens) == 0)).alias("no_tokens"),
+        n(F.col("subreddit").isNotNull() & (F.size(kept) == 0)).alias("no_tokens"),
     ).unpivot([], row_issues, "issue", "n_rows")
 
     def copies(cols: list[str], issue: str) -> DataFrame:

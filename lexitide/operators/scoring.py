@@ -3,21 +3,26 @@
 A message's outcome depends only on its word set, so every distinct word set
 is scored once and the result is joined back to each record.  Repeated
 payloads (a third of a replayed log, say) then cost one scoring, and a single
-hot payload collapses in the map-side partial aggregation of the de-duplication
-instead of piling its postings onto one task.
+hot payload collapses in the map-side partial aggregation of the
+de-duplication instead of piling its postings onto one task.
 
 Plan shape:
 
-1. ``distinct_sets`` groups the scorable messages by a 128-bit hash of their
-   words, which hash-partitions the sets by that key.
+1. ``distinct_sets`` groups the messages by a 128-bit hash of their words
+   (partial aggregation first), keeps the sets with words and spreads them
+   over ``fanout_partitions`` partitions by the set key.  The explicit count
+   matters: the sets are small, and adaptive execution would otherwise pack
+   them into one partition just before each set multiplies into thousands
+   of postings.
 2. ``set_scores`` explodes the words and joins the postings.  When the model
    is small enough to broadcast (its posting count is checked), the join keeps
-   the key partitioning, so the aggregation by ``(set, topic)``, the ranking
+   the set partitioning, so the aggregation by ``(set, topic)``, the ranking
    window and the label aggregation run with no further shuffle.  A larger
    model is joined by a shuffle on the word (AQE splits hot words) and the
-   join output is repartitioned once by the set key.
-3. ``rank_sets`` numbers each set's candidates by score, descending, rounded
-   to ``precision`` decimals so that equal scores tie, then by topic.
+   join output is repartitioned once by the set key.  Topics travel as
+   integer ids; names are attached to the small results only.
+3. ``rank_sets`` numbers each set's candidates by score, descending, with
+   scores equal to ``precision`` decimals tied, then by topic name.
 4. ``label_sets`` picks, among ranks 1 to ``top_k``, the best-ranked topic
    whose total is above ``min_total``.  Ranking comes before the gate.
 
@@ -36,7 +41,7 @@ from lexitide.plans.model import TopicModel
 SET_KEY = ["set_h1", "set_h2"]
 
 # Models with at most this many postings are broadcast to the scoring join.
-# A posting row is a word, a topic and three numbers, about 60 bytes.
+# A scoring posting is a word, an int id and a double, about 40 bytes.
 MAX_BROADCAST_POSTINGS = 2_000_000
 
 STATUSES = ["invalid", "no_tokens", "no_candidates", "matched", "below_threshold"]
@@ -53,13 +58,36 @@ def scorable(messages: DataFrame) -> Column:
     return F.col("valid") & (F.size("words") > 0)
 
 
-def distinct_sets(messages: DataFrame) -> DataFrame:
-    """``set_h1, set_h2, words``: each distinct word set of the scorable messages once."""
-    return (
-        messages.where(scorable(messages))
+# Target number of (set, posting) rows per task of the scoring fan-out; a
+# task's aggregation map then stays well inside its memory share.
+FANOUT_ROWS_PER_PARTITION = 500_000
+MAX_FANOUT_PARTITIONS = 200_000
+
+
+def fanout_partitions(sets: DataFrame, model: TopicModel) -> int:
+    """Partitions for the scoring fan-out, from its exact size.
+
+    The fan-out of a set is the sum of ``df`` over its words.  Summing it
+    joins the sets' words to ``word_df`` (one row per word, no topic fan-out),
+    which is cheap next to the scoring itself.
+    """
+    spark = sets.sparkSession
+    words = sets.select(F.explode("words").alias("word"))
+    fan = words.join(model.word_df, "word").agg(F.sum("df")).first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
+    wanted = -(-int(fan) // FANOUT_ROWS_PER_PARTITION)
+    return int(min(max(cores, wanted), MAX_FANOUT_PARTITIONS))
+
+
+def distinct_sets(messages: DataFrame, model: TopicModel) -> DataFrame:
+    """``set_h1, set_h2, words``: each distinct non-empty word set of valid messages once."""
+    sets = (
+        messages.where(F.col("valid"))
         .select(*set_key_columns(), "words")
         .dropDuplicates(SET_KEY)
+        .where(F.size("words") > 0)
     )
+    return sets.repartition(fanout_partitions(sets, model), *SET_KEY)
 
 
 def _weighted_postings(model: TopicModel, weighting: str) -> DataFrame:
@@ -69,45 +97,54 @@ def _weighted_postings(model: TopicModel, weighting: str) -> DataFrame:
         weight = F.col("tf")
     else:
         raise ValueError("weighting must be 'tfidf' or 'tf'")
-    return model.postings.select("word", "topic", weight.alias("weight"), "total")
+    return model.postings.select("word", "topic_id", weight.alias("weight"))
 
 
 def _small(model: TopicModel) -> bool:
     return model.n_postings <= MAX_BROADCAST_POSTINGS
 
 
+def _join_postings(words: DataFrame, post: DataFrame, model: TopicModel, how: str) -> DataFrame:
+    if _small(model):
+        return words.join(F.broadcast(post), "word", how)
+    return words.join(post, "word", how).repartition(words.rdd.getNumPartitions(), *SET_KEY)
+
+
 def set_postings(sets: DataFrame, model: TopicModel) -> DataFrame:
     """``set key, word, topic, tf, idf``: every posting of every word of each set."""
     post = model.postings.select("word", "topic", "tf", "idf")
-    if _small(model):
-        post = F.broadcast(post)
-    return sets.select(*SET_KEY, F.explode("words").alias("word")).join(post, "word")
+    words = sets.select(*SET_KEY, F.explode("words").alias("word"))
+    return _join_postings(words, post, model, "inner")
 
 
 def set_scores(sets: DataFrame, model: TopicModel, weighting: str = "tfidf") -> DataFrame:
-    """``set key, topic, score, total`` per candidate topic.
+    """``set key, topic_id, score`` per candidate topic.
 
-    A set with no candidate keeps one row with a null topic, so that no set is
-    lost and no join back is needed to report it.
+    A set with no candidate keeps one row with a null ``topic_id``, so that no
+    set is lost and no join back is needed to report it.
     """
-    post = _weighted_postings(model, weighting)
     words = sets.select(*SET_KEY, F.explode("words").alias("word"))
-    if _small(model):
-        joined = words.join(F.broadcast(post), "word", "left")
-    else:
-        joined = words.join(post, "word", "left").repartition(*SET_KEY)
-    return joined.groupBy(*SET_KEY, "topic").agg(
-        F.sum("weight").alias("score"), F.max("total").alias("total")
-    )
+    joined = _join_postings(words, _weighted_postings(model, weighting), model, "left")
+    return joined.groupBy(*SET_KEY, "topic_id").agg(F.sum("weight").alias("score"))
+
+
+def score_key(score: Column, precision: int) -> Column:
+    """Score rounded half up to ``precision`` decimals, as a long, for ranking ties.
+
+    Scores are sums of at most a few thousand products below ``ln(N)``, far
+    inside the range where the scaled value fits in a long.
+    """
+    return F.floor(score * F.lit(10.0**precision) + F.lit(0.5))
 
 
 def rank_sets(scores: DataFrame, precision: int = 12, top_k: int | None = None) -> DataFrame:
-    """Add ``rank`` per set: score descending (rounded), then topic ascending.
+    """Add ``rank`` per set: score descending (ties at ``precision`` decimals), then topic.
 
-    The null-topic row of a set without candidates comes last.
+    The null-topic row of a set without candidates comes last.  With
+    ``top_k``, rows beyond it are dropped (the window is limited per group).
     """
     order = Window.partitionBy(*SET_KEY).orderBy(
-        F.col("topic").isNull(), F.round("score", precision).desc(), F.col("topic").asc()
+        F.col("topic_id").isNull(), score_key(F.col("score"), precision).desc(), F.col("topic_id").asc()
     )
     ranked = scores.withColumn("rank", F.row_number().over(order))
     if top_k is not None:
@@ -115,31 +152,38 @@ def rank_sets(scores: DataFrame, precision: int = 12, top_k: int | None = None)
     return ranked
 
 
-def label_sets(ranked: DataFrame, top_k: int = 10, min_total: float = 0) -> DataFrame:
+def _with_totals(ranked: DataFrame, model: TopicModel) -> DataFrame:
+    topics = model.topics.select("topic_id", "topic", "total")
+    if model.n_topics <= 1_000_000:
+        topics = F.broadcast(topics)
+    return ranked.join(topics, "topic_id", "left")
+
+
+def label_sets(ranked: DataFrame, model: TopicModel, top_k: int = 10, min_total: float = 0) -> DataFrame:
     """``set key, topic, score, status`` from ranked candidates (ranks up to ``top_k``)."""
-    eligible = F.col("topic").isNotNull() & (F.col("rank") <= top_k) & (F.col("total") > F.lit(min_total))
-    best = F.min_by(F.struct("topic", "score"), F.when(eligible, F.col("rank")))
-    agg = ranked.where(F.col("rank") <= top_k).groupBy(*SET_KEY).agg(
-        F.max(F.col("topic").isNotNull()).alias("has_candidates"), best.alias("best")
+    top = _with_totals(ranked.where(F.col("rank") <= top_k), model)
+    eligible = F.col("topic_id").isNotNull() & (F.col("total") > F.lit(min_total))
+    pick = F.when(eligible, F.col("rank"))
+    agg = top.groupBy(*SET_KEY).agg(
+        F.max(F.col("topic_id").isNotNull()).alias("has_candidates"),
+        F.min_by("topic", pick).alias("topic"),
+        F.min_by("score", pick).alias("score"),
+        F.min(pick).alias("best_rank"),
     )
     status = (
         F.when(~F.col("has_candidates"), F.lit("no_candidates"))
-        .when(F.col("best").isNotNull(), F.lit("matched"))
+        .when(F.col("best_rank").isNotNull(), F.lit("matched"))
         .otherwise(F.lit("below_threshold"))
     )
+    matched = F.col("best_rank").isNotNull()
     return agg.select(
         *SET_KEY,
-        F.col("best.topic").alias("topic"),
-        F.col("best.score").alias("score"),
+        F.when(matched, F.col("topic")).alias("topic"),
+        F.when(matched, F.col("score")).alias("score"),
         status.alias("status"),
     )
 
 
-def best_sets(ranked: DataFrame) -> DataFrame:
-    """``set key, topic, score`` of rank 1 with no size gate (null when no candidate)."""
-    return ranked.where(F.col("rank") == 1).select(*SET_KEY, "topic", F.when(F.col("topic").isNotNull(), F.col("score")).alias("score"))
-
-
 def join_back(messages: DataFrame, per_set: DataFrame, keep: list[str]) -> DataFrame:
     """Attach per-set rows to every scorable message (inner join on the set key)."""
     return (
@@ -162,13 +206,14 @@ def classify(
     """Exactly one outcome per input row: ``keep`` columns, ``topic, score, status``.
 
     ``messages`` needs a boolean ``valid`` and an array ``words`` (see
-    ``lexitide.functions.message_words``).  Only matched rows have a topic and
-    a score.  Rows are never de-duplicated: repeated messages keep their rows.
+    ``lexitide.functions.message_words``); it is read three times, so it
+    should be materialized (``lexitide.plans.messages.materialize``).  Only
+    matched rows have a topic and a score.  Rows are never de-duplicated:
+    repeated messages keep their rows.
     """
-    sets = distinct_sets(messages)
-    labels = label_sets(
-        rank_sets(set_scores(sets, model, weighting), precision, top_k), top_k, min_total
-    )
+    sets = distinct_sets(messages, model)
+    ranked = rank_sets(set_scores(sets, model, weighting), precision, top_k)
+    labels = label_sets(ranked, model, top_k, min_total)
     scored = join_back(messages, labels, keep)
     rest = messages.where(~scorable(messages)).select(
         *keep,
@@ -181,8 +226,8 @@ def classify(
 
 def best_topic(messages: DataFrame, model: TopicModel, keep: list[str], precision: int = 12) -> DataFrame:
     """Rank-1 topic and score per valid row with no size gate; nulls when no candidate."""
-    sets = distinct_sets(messages)
-    best = best_sets(rank_sets(set_scores(sets, model), precision, top_k=1))
+    ranked = rank_sets(set_scores(distinct_sets(messages, model), model), precision, top_k=1)
+    best = _with_totals(ranked, model).select(*SET_KEY, "topic", "score")
     scored = join_back(messages, best, keep)
     rest = messages.where(F.col("valid") & (F.size("words") == 0)).select(
         *keep, F.lit(None).cast("string").alias("topic"), F.lit(None).cast("double").alias("score")
@@ -192,14 +237,15 @@ def best_topic(messages: DataFrame, model: TopicModel, keep: list[str], precisio
 
 def candidate_scores(messages: DataFrame, model: TopicModel, keep: list[str], weighting: str = "tfidf") -> DataFrame:
     """``keep, topic, score`` for every candidate topic of every valid row."""
-    scores = set_scores(distinct_sets(messages), model, weighting).where(F.col("topic").isNotNull())
-    return join_back(messages, scores.select(*SET_KEY, "topic", "score"), keep)
+    scores = set_scores(distinct_sets(messages, model), model, weighting).where(F.col("topic_id").isNotNull())
+    named = _with_totals(scores, model).select(*SET_KEY, "topic", "score")
+    return join_back(messages, named, keep)
 
 
 def top_candidates(messages: DataFrame, model: TopicModel, keep: list[str], top_k: int = 10, precision: int = 12) -> DataFrame:
     """``keep, rank, topic, score, total`` for ranks 1 to ``top_k``, before any gate."""
-    ranked = rank_sets(set_scores(distinct_sets(messages), model), precision, top_k)
-    ranked = ranked.where(F.col("topic").isNotNull()).select(
+    ranked = rank_sets(set_scores(distinct_sets(messages, model), model), precision, top_k)
+    ranked = _with_totals(ranked.where(F.col("topic_id").isNotNull()), model).select(
         *SET_KEY, F.col("rank").cast("int").alias("rank"), "topic", "score", "total"
     )
     return join_back(messages, ranked, keep)
@@ -207,4 +253,4 @@ def top_candidates(messages: DataFrame, model: TopicModel, keep: list[str], top_
 
 def message_postings(messages: DataFrame, model: TopicModel, keep: list[str]) -> DataFrame:
     """``keep, word, topic, tf, idf``: each word of each valid row paired with its postings."""
-    return join_back(messages, set_postings(distinct_sets(messages), model), keep)
+    return join_back(messages, set_postings(distinct_sets(messages, model), model), keep)

@@ -9,9 +9,9 @@ Definitions (``t`` a topic, ``w`` a word):
 * ``df(w)``     number of topics with ``n(w, t) > 0``.
 * ``idf(w)``    ``ln(N / df(w))``, natural log, unsmoothed.
 
-The corpus is tokenized and scanned once.  ``explode_outer`` turns a document
-without tokens into a row with a null word, so a topic whose documents yield
-no token still reaches the aggregation with ``n = 0`` and keeps its zero total.
+The corpus is tokenized and scanned once.  Word runs are exploded and stop
+words turned into nulls, so a topic whose documents yield no token still
+reaches the aggregation, with ``n = 0``, and keeps its zero total.
 The one wide aggregation groups by ``(topic, word)`` with map-side partial
 aggregation, so a hot topic or a common word costs at most one row per map
 task before the shuffle; a word's group afterwards holds at most ``N`` rows.
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitide.functions.text import WORD_PATTERN, document_tokens
+from lexitide.functions.text import WORD_PATTERN, document_tokens, unless_stop_word, word_runs
 
 # Topic-keyed tables at or below this many rows are broadcast to joins; above
 # it the join shuffles.  A topic row is a name and a bigint.
@@ -43,10 +43,32 @@ def tokenize_corpus(corpus: DataFrame, stop_words: Sequence[str], pattern: str =
     return corpus.select("topic", document_tokens("text", stop_words, pattern).alias("tokens"))
 
 
-def word_topic_counts_with_empty(tokenized: DataFrame) -> DataFrame:
-    """``topic, word, n`` including one ``(topic, null, 0)`` row per topic with an empty document."""
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Tokenizing is CPU-bound; a corpus read as one or two splits would use one
+    or two cores.  Large inputs already have many splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def word_topic_counts_with_empty(
+    corpus: DataFrame, stop_words: Sequence[str], pattern: str = WORD_PATTERN
+) -> DataFrame:
+    """``topic, word, n`` for a projected corpus (``topic, text``).
+
+    Word runs are exploded one per row and stop words become null, so the
+    stop-word test is generated code.  ``explode_outer`` keeps a document
+    without word runs as a null word.  Null words count 0, which leaves one
+    ``(topic, null, 0)`` row for every topic that has a document without
+    tokens, and so keeps topics whose total is 0.
+    """
+    runs = corpus.select("topic", F.explode_outer(word_runs("text", pattern)).alias("run"))
     return (
-        tokenized.select("topic", F.explode_outer("tokens").alias("word"))
+        runs.select("topic", unless_stop_word("run", stop_words).alias("word"))
         .groupBy("topic", "word")
         .agg(F.count("word").alias("n"))
     )
@@ -128,8 +150,10 @@ def document_term_counts(comments: DataFrame, stop_words: Sequence[str], pattern
 
     Repeated rows with the same id count again, as they do in training.
     """
+    runs = comments.select("id", F.explode(word_runs("body", pattern)).alias("run"))
     return (
-        comments.select("id", F.explode(document_tokens("body", stop_words, pattern)).alias("word"))
+        runs.select("id", unless_stop_word("run", stop_words).alias("word"))
+        .where(F.col("word").isNotNull())
         .groupBy("id", "word")
         .agg(F.count("*").alias("n"))
     )

@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitide.functions.json import parse_message, utf8_text
+from lexitide.functions.json import decode_messages, utf8_text
 from lexitide.functions.text import document_tokens, strip_non_printable, token_count
 from lexitide.operators import ingest, quality, ranking, scoring, training
-from lexitide.plans.messages import log_messages, text_messages
+from lexitide.plans.messages import log_messages, materialize, text_messages
 from lexitide.plans.model import TopicModel
 from lexitide.session import new_run_dir, table_path
 from lexitide.sources import messages as msg_io
@@ -67,7 +67,9 @@ def stored_model(spark: SparkSession, tables_dir: str) -> TopicModel:
 
 
 def log_message_rows(spark: SparkSession, tables_dir: str, stops: list[str]) -> DataFrame:
-    return log_messages(read_table(spark, tables_dir, "message_log"), stops)
+    """``shard, seq, valid, words`` of the message log, parsed and tokenized once."""
+    log = training.spread(read_table(spark, tables_dir, "message_log"))
+    return materialize(log_messages(log, stops))
 
 
 # --- analyzers -------------------------------------------------------------
@@ -90,12 +92,8 @@ def token_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_clean_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message text with non-printable and non-ASCII characters deleted."""
     log = read_table(spark, tables_dir, "message_log")
-    m = parse_message(utf8_text("payload"))
-    return (
-        log.select("shard", "seq", m.alias("m"))
-        .where(F.col("m.is_object"))
-        .select("shard", "seq", strip_non_printable(F.col("m.text")).alias("clean_text"))
-    )
+    decoded = decode_messages(log, utf8_text("payload"), ["shard", "seq"])
+    return decoded.where("is_object").select("shard", "seq", strip_non_printable("text").alias("clean_text"))
 
 
 def message_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,9 +124,8 @@ def corpus_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counts_with_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    corpus = corpus_project(comments(spark, tables_dir))
-    tokenized = training.tokenize_corpus(corpus, stop_words(spark, tables_dir))
-    return training.word_topic_counts_with_empty(tokenized)
+    corpus = training.spread(corpus_project(comments(spark, tables_dir)))
+    return training.word_topic_counts_with_empty(corpus, stop_words(spark, tables_dir))
 
 
 def topic_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +346,7 @@ def classify_comments_holdout_job(spark: SparkSession, tables_dir: str) -> DataF
     stops = stop_words(spark, tables_dir)
     c = comments(spark, tables_dir)
     model = TopicModel.fit(c.where(~held_out()), stops)
-    test = text_messages(c.where(held_out() & F.col("subreddit").isNotNull()), "body", stops)
+    test = materialize(text_messages(c.where(held_out() & F.col("subreddit").isNotNull()), "body", stops))
     return scoring.classify(test, model, ["id", "subreddit"], top_k=10, min_total=0)
 
 
@@ -410,7 +407,7 @@ def classify_ingested_lines_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Labels of the accepted raw lines, as an offline replay of the stream."""
     model, stops = fitted_model(spark, tables_dir)
     accepted = ingest.classify_lines(lines(spark, tables_dir)).where(F.col("outcome") == "accepted")
-    rows = text_messages(accepted.select("file_name", "line_no", "text"), "text", stops)
+    rows = materialize(text_messages(accepted.select("file_name", "line_no", "text"), "text", stops))
     return scoring.classify(rows, model, ["file_name", "line_no"], top_k=10, min_total=0)
 
 

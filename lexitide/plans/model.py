@@ -1,19 +1,26 @@
-"""The topic model as two DataFrames: postings and topic totals.
+"""The topic model as DataFrames: postings, topic totals and topic ids.
 
 ``TopicModel`` is what classification reads.  Either it is fitted from a
 corpus, or it is loaded from a stored totals table and index table.
 
-* ``postings``: ``word, topic, tf, idf, total`` (a fitted model also has
-  ``n`` and ``df``).  ``total`` is null for a topic that the totals table
+* ``postings``: ``word, topic, topic_id, tf, idf, total`` (a fitted model also
+  has ``n`` and ``df``).  ``total`` is null for a topic that the totals table
   does not know, which makes that topic rank but never win.
 * ``totals``:   ``topic, total``, one row per topic of the model.
+* ``topics``:   ``topic_id, topic, total`` for every topic that has postings
+  or a total.  Ids are dense and follow the code-point order of the names,
+  so ordering by id is ordering by name; scoring groups and sorts on the
+  integer and attaches names only to its (small) results.
 * ``n_topics``: ``N``, the row count of ``totals``.
 * ``n_postings``: the row count of ``postings``, used to decide whether the
   postings can be broadcast to the scoring join.
+* ``word_df``:  ``word, df``, one row per word: how many postings a word
+  contributes to a message that contains it, used to size the scoring.
 
-Fitting materializes the counts with ``DataFrame.checkpoint()`` in the shared
-checkpoint folder: the model is read by several joins and by every micro-batch
-of a stream, and a lost executor must not trigger a refit from the corpus.
+Fitting and loading write the model's tables once as Parquet in the shared
+checkpoint folder (``lexitide.session.stash``): the model is read by several
+joins and by every micro-batch of a stream, and a lost executor must not
+trigger a refit from the corpus.
 """
 
 from __future__ import annotations
@@ -26,17 +33,26 @@ from pyspark.sql import functions as F
 
 from lexitide.functions.text import WORD_PATTERN
 from lexitide.operators import training
-from lexitide.session import checkpoint_root
+from lexitide.operators.ranking import sequential_rank
+from lexitide.session import checkpoint_root, stash
 from lexitide.sources.corpus import corpus_project
 from lexitide.sources.model_store import decode_index
 
 
+def _topic_ids(names: DataFrame, totals: DataFrame, n_topics: int) -> DataFrame:
+    """``topic_id, topic, total``: dense ids in name order for the given topic names."""
+    ranked = sequential_rank(names.select("topic").distinct(), [F.asc("topic")], "topic_id")
+    return training.join_topics(ranked, totals, n_topics, how="left").select("topic_id", "topic", "total")
+
+
 @dataclass
 class TopicModel:
     postings: DataFrame
     totals: DataFrame
+    topics: DataFrame
     n_topics: int
     n_postings: int
+    word_df: DataFrame
 
     @classmethod
     def fit(
@@ -49,15 +65,17 @@ class TopicModel:
     ) -> "TopicModel":
         """Fit on a comment table (``topic`` and ``text`` columns; null topics dropped)."""
         checkpoint_root(comments.sparkSession)
-        corpus = corpus_project(comments, topic, text)
-        tokenized = training.tokenize_corpus(corpus, stop_words, pattern)
-        counts_all = training.word_topic_counts_with_empty(tokenized).checkpoint()
-        totals = training.topic_totals_from_counts(counts_all).checkpoint()
+        corpus = training.spread(corpus_project(comments, topic, text))
+        counts_all = stash(training.word_topic_counts_with_empty(corpus, stop_words, pattern), "model-counts")
+        totals = stash(training.topic_totals_from_counts(counts_all), "model-totals")
         n_topics = totals.count()
+        topics = stash(_topic_ids(totals, totals, n_topics), "model-topics")
         counts = training.word_topic_counts_only(counts_all)
         tf = training.term_frequency(counts, totals, n_topics)
-        post = training.postings(tf, n_topics).checkpoint()
-        return cls(post, totals, n_topics, post.count())
+        post = training.postings(tf, n_topics)
+        post = stash(training.join_topics(post, topics.select("topic", "topic_id"), n_topics), "model-postings")
+        word_df = stash(post.select("word", "df").dropDuplicates(["word"]), "model-word-df")
+        return cls(post, totals, topics, n_topics, post.count(), word_df)
 
     @classmethod
     def from_store(cls, stored_totals: DataFrame, stored_index: DataFrame) -> "TopicModel":
@@ -68,17 +86,26 @@ class TopicModel:
         ``df``.  Such a topic gets a null total and can never be a label.
         """
         checkpoint_root(stored_totals.sparkSession)
-        totals = stored_totals.select(
-            F.col("subreddit").alias("topic"), F.col("word_count").cast("bigint").alias("total")
-        ).checkpoint()
+        totals = stash(
+            stored_totals.select(
+                F.col("subreddit").alias("topic"), F.col("word_count").cast("bigint").alias("total")
+            ),
+            "model-totals",
+        )
         n_topics = totals.count()
-        entries = decode_index(stored_index)
-        post = training.join_topics(entries, totals, n_topics, how="left").select(
+        entries = stash(decode_index(stored_index), "model-entries")
+        names = entries.select("topic").unionByName(totals.select("topic"))
+        topics = stash(_topic_ids(names, totals, n_topics), "model-topics")
+        n_ids = topics.count()
+        post = training.join_topics(entries, topics, n_ids).select(
             "word",
             "topic",
+            "topic_id",
             "tf",
             "df",
             training.idf_column(n_topics, F.col("df")).alias("idf"),
             "total",
-        ).checkpoint()
-        return cls(post, totals, n_topics, post.count())
+        )
+        post = stash(post, "model-postings")
+        word_df = stash(post.select("word", "df").dropDuplicates(["word"]), "model-word-df")
+        return cls(post, totals, topics, n_topics, post.count(), word_df)

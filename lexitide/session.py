@@ -10,7 +10,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+# Session settings these jobs are tuned for.  Adaptive execution stays on
+# (runtime join strategy, skew splitting); its target partition size is kept
+# small because several stages shuffle a few megabytes of partial aggregates
+# into CPU-heavy reducers, which one coalesced task would serialize.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.session.timeZone": "UTC",
+}
 
 
 class WorkDirUnset(RuntimeError):
@@ -45,3 +57,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def stash(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()``, in one job, and the
+    result is an ordinary Parquet table: columns are pruned on read and the
+    optimizer sees its real size.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexitide.functions.json import parse_message, utf8_text
+from lexitide.functions.json import decode_messages, utf8_text
 from lexitide.functions.text import trim_line
 
 LOG_SCHEMA = T.StructType(
@@ -75,10 +75,8 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Decode each raw line: ``file_name, line_no, is_object, id, text, lang``."""
-    m = parse_message(trim_line("line"))
-    return lines.select("file_name", "line_no", m.alias("m")).select(
-        "file_name", "line_no", "m.is_object", "m.id", "m.text", "m.lang"
-    )
+    decoded = decode_messages(lines, trim_line("line"), ["file_name", "line_no"])
+    return decoded.select("file_name", "line_no", "is_object", "id", "text", "lang")
 
 
 def decode_log(log: DataFrame) -> DataFrame:
@@ -86,10 +84,8 @@ def decode_log(log: DataFrame) -> DataFrame:
 
     A payload that is not UTF-8 is not an object.  ``msg_key`` is ignored.
     """
-    m = parse_message(utf8_text("payload"))
-    return log.select("shard", "seq", "logged_at", m.alias("m")).select(
-        "shard", "seq", "logged_at", "m.is_object", "m.id", "m.text", "m.lang"
-    )
+    decoded = decode_messages(log, utf8_text("payload"), ["shard", "seq", "logged_at"])
+    return decoded.select("shard", "seq", "logged_at", "is_object", "id", "text", "lang")
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

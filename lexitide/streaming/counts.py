@@ -96,12 +96,10 @@ class TopicCounter:
     write_labels: bool = True
     kind: str = "log"
 
-    def labels(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+    def messages(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.kind == "log":
-            msgs, keep = log_messages(batch, self.stop_words), ["shard", "seq"]
-        else:
-            msgs, keep = record_messages(batch, self.stop_words), []
-        return scoring.classify(msgs, self.model, keep, self.top_k, self.min_total), keep
+            return log_messages(batch, self.stop_words), ["shard", "seq"]
+        return record_messages(batch, self.stop_words), []
 
     def previous_counts(self, spark: SparkSession, batch_id: int) -> DataFrame:
         topics = self.model.totals.select("topic")
@@ -114,8 +112,9 @@ class TopicCounter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        labels, keep = self.labels(batch)
-        labels = labels.persist()
+        msgs, keep = self.messages(batch)
+        msgs = msgs.persist()
+        labels = scoring.classify(msgs, self.model, keep, self.top_k, self.min_total).persist()
         try:
             if self.write_labels and keep:
                 labels.write.mode("overwrite").parquet(f"{self.out_dir}/{LABELS}/batch_id={batch_id}")
@@ -131,6 +130,7 @@ class TopicCounter:
             board.write.mode("overwrite").parquet(f"{self.out_dir}/{LEADERBOARD}/batch_id={batch_id}")
         finally:
             labels.unpersist()
+            msgs.unpersist()
 
 
 def start_topic_counts(
