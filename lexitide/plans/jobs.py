@@ -27,7 +27,7 @@ from lexitide.plans.model import TopicModel
 from lexitide.session import new_run_dir, table_path
 from lexitide.sources import messages as msg_io
 from lexitide.sources import model_store
-from lexitide.sources.corpus import corpus_project
+from lexitide.sources.corpus import COMMENT_SCHEMA, corpus_project
 from lexitide.sources.stop_words import stop_word_list
 from lexitide.streaming import counts as stream
 
@@ -52,7 +52,8 @@ def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "comments")
+    """The comment corpus, read with the explicit seventeen-field schema."""
+    return spark.read.schema(COMMENT_SCHEMA).parquet(table_path(tables_dir, "comments"))
 
 
 def fitted_model(spark: SparkSession, tables_dir: str) -> tuple[TopicModel, list[str]]:
@@ -174,9 +175,17 @@ def topic_top_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_and_store(spark: SparkSession, tables_dir: str) -> tuple[TopicModel, str]:
-    """Fit on the corpus and replace the stored totals and index in a fresh model folder."""
+    """Fit on the corpus and replace a stored model with it.
+
+    The model folder first receives the earlier stored model of the tables
+    folder (``model_totals``, ``model_index``); the fit then replaces both
+    tables, so what is read back holds no row of the earlier model.
+    """
     model, _ = fitted_model(spark, tables_dir)
     out = new_run_dir(spark, "model")
+    earlier_totals = read_table(spark, tables_dir, "model_totals")
+    earlier_totals.select("subreddit", "word_count").write.mode("overwrite").parquet(f"{out}/totals")
+    read_table(spark, tables_dir, "model_index").select("word", "counts").write.mode("overwrite").parquet(f"{out}/index")
     model_store.write_totals(model.totals, f"{out}/totals")
     model_store.write_index(training.index_json(model.postings), f"{out}/index")
     return model, out
