@@ -64,16 +64,24 @@ FANOUT_ROWS_PER_PARTITION = 500_000
 MAX_FANOUT_PARTITIONS = 200_000
 
 
+# Sets examined to estimate the fan-out; below this many, all of them.
+FANOUT_SAMPLE_SETS = 200_000
+
+
 def fanout_partitions(sets: DataFrame, model: TopicModel) -> int:
-    """Partitions for the scoring fan-out, from its exact size.
+    """Partitions for the scoring fan-out, from its measured size.
 
-    The fan-out of a set is the sum of ``df`` over its words.  Summing it
-    joins the sets' words to ``word_df`` (one row per word, no topic fan-out),
-    which is cheap next to the scoring itself.
+    The fan-out of a set is the sum of ``df`` over its words.  It is measured
+    by joining the words of the sets, or of a uniform sample of at most
+    ``FANOUT_SAMPLE_SETS`` sets scaled back up, to ``word_df`` (one row per
+    word, no topic fan-out), which is cheap next to the scoring itself.
     """
     spark = sets.sparkSession
-    words = sets.select(F.explode("words").alias("word"))
-    fan = words.join(model.word_df, "word").agg(F.sum("df")).first()[0] or 0
+    n_sets = sets.count()
+    fraction = min(1.0, FANOUT_SAMPLE_SETS / max(n_sets, 1))
+    sample = sets if fraction >= 1.0 else sets.sample(False, fraction, seed=17)
+    words = sample.select(F.explode("words").alias("word"))
+    fan = (words.join(model.word_df, "word").agg(F.sum("df")).first()[0] or 0) / fraction
     cores = spark.sparkContext.defaultParallelism
     wanted = -(-int(fan) // FANOUT_ROWS_PER_PARTITION)
     return int(min(max(cores, wanted), MAX_FANOUT_PARTITIONS))
