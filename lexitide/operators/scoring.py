@@ -36,6 +36,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitide.operators import training
 from lexitide.plans.model import TopicModel
 
 SET_KEY = ["set_h1", "set_h2"]
@@ -162,7 +163,7 @@ def rank_sets(scores: DataFrame, precision: int = 12, top_k: int | None = None)
 
 def _with_totals(ranked: DataFrame, model: TopicModel) -> DataFrame:
     topics = model.topics.select("topic_id", "topic", "total")
-    if model.n_topics <= 1_000_000:
+    if model.n_topics <= training.MAX_BROADCAST_TOPICS:
         topics = F.broadcast(topics)
     return ranked.join(topics, "topic_id", "left")
 
