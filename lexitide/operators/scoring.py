@@ -8,9 +8,10 @@ de-duplication instead of piling its postings onto one task.
 
 Plan shape:
 
-1. ``distinct_sets`` groups the messages by a 128-bit hash of their words
-   (partial aggregation first), keeps the sets with words and spreads them
-   over ``fanout_partitions`` partitions by the set key.  The explicit count
+1. ``distinct_sets`` keeps the messages with words and groups them by their
+   word set and its 128-bit hash (hash aggregation, partial aggregation
+   first), then spreads the sets over ``fanout_partitions`` partitions by the
+   set key.  The explicit count
    matters: the sets are small, and adaptive execution would otherwise pack
    them into one partition just before each set multiplies into thousands
    of postings.
@@ -91,10 +92,9 @@ def fanout_partitions(sets: DataFrame, model: TopicModel) -> int:
 def distinct_sets(messages: DataFrame, model: TopicModel) -> DataFrame:
     """``set_h1, set_h2, words``: each distinct non-empty word set of valid messages once."""
     sets = (
-        messages.where(F.col("valid"))
+        messages.where(F.col("valid") & (F.size("words") > 0))
         .select(*set_key_columns(), "words")
-        .dropDuplicates(SET_KEY)
-        .where(F.size("words") > 0)
+        .distinct()
     )
     return sets.repartition(fanout_partitions(sets, model), *SET_KEY)
 
