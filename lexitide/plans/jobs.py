@@ -260,8 +260,16 @@ def classify_tf_weighting_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def median_total(model: TopicModel) -> float:
-    """Median topic total over all topics, zeros included."""
-    return float(model.totals.agg(F.percentile("total", 0.5)).first()[0])
+    """Median topic total over all topics, zeros included; the mean of the middle two when N is even.
+
+    The totals are ranked by a range-partitioned sort, so no task holds all
+    of them; only the one or two middle rows reach the driver.
+    """
+    n = model.n_topics
+    middle = {(n + 1) // 2, (n + 2) // 2}
+    ranked = ranking.sequential_rank(model.totals.select("total"), [F.asc("total")], "r")
+    rows = ranked.where(F.col("r").isin(sorted(middle))).collect()
+    return sum(float(r.total) for r in rows) / len(rows)
 
 
 def classify_with_size_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:

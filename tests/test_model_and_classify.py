@@ -146,3 +146,9 @@ def test_topic_top_terms(model):
     assert got[("space", 1)] == "launch" and got[("space", 2)] == "rocket"
     assert got[("cooking", 1)] == "bread" and got[("cooking", 2)] == "bake"
     assert "quiet" not in {r.topic for r in rows}
+
+
+def test_median_total_of_an_even_number_of_topics(model):
+    from lexitide.plans.jobs import median_total
+
+    assert median_total(model) == 4.0
