@@ -17,7 +17,8 @@ from fixtures import (
     TOTALS,
 )
 
-from lexitide.operators import scoring, training
+from lexitide.operators import ranking, scoring, training
+from lexitide.plans.jobs import median_total
 from lexitide.plans.messages import text_messages
 from lexitide.plans.model import TopicModel
 
@@ -149,6 +150,16 @@ def test_topic_top_terms(model):
 
 
 def test_median_total_of_an_even_number_of_topics(model):
-    from lexitide.plans.jobs import median_total
-
     assert median_total(model) == 4.0
+
+
+def test_hot_payload_and_hot_topic_keep_exact_counts(spark):
+    # made-up skewed input: one topic holds most documents, one message a third of the rows
+    corpus = [("hot", "rocket launch day")] * 300 + [("cold", "bread soup day"), ("mild", "orbit day")]
+    m = TopicModel.fit(_corpus(spark, corpus), STOP_WORDS)
+    texts = ["rocket launch"] * 1000 + ["bread soup"] * 10 + ["orbit"] * 5 + [f"zebra{i}" for i in range(1985)]
+    msgs = text_messages(spark.createDataFrame(list(enumerate(texts)), "id bigint, text string"), "text", STOP_WORDS)
+    labels = scoring.classify(msgs, m, ["id"], top_k=10, min_total=0)
+    counts = {r.topic: r.n_messages for r in ranking.zero_filled_counts(m.totals, labels, m.n_topics).collect()}
+    assert counts == {"hot": 1000, "cold": 10, "mild": 5}
+    assert labels.count() == len(texts)
