@@ -21,6 +21,7 @@ complete once its ``_SUCCESS`` marker exists; readers take only such folders.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ from lexitide.operators import ranking, scoring
 from lexitide.plans.messages import log_messages, record_messages
 from lexitide.plans.model import TopicModel
 
+log = logging.getLogger("lexitide.streaming")
+
 LABELS = "labels"
 COUNTS = "counts"
 LEADERBOARD = "leaderboard"
@@ -84,7 +87,9 @@ class TopicCounter:
     """``foreachBatch`` handler that labels a batch and chains the count snapshots.
 
     ``kind`` is ``"log"`` for message-log records (``shard, seq, payload``) or
-    ``"records"`` for published records (``value``).
+    ``"records"`` for published records (``value``).  With ``preview > 0`` the
+    first labels of each batch (in key order) are logged once its output is
+    written, for an operator watching the stream.
     """
 
     model: TopicModel
@@ -95,6 +100,7 @@ class TopicCounter:
     top_n: int = 10
     write_labels: bool = True
     kind: str = "log"
+    preview: int = 0
 
     def messages(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.kind == "log":
@@ -128,6 +134,10 @@ class TopicCounter:
             cum_saved = read_batch(spark, self.out_dir, COUNTS, batch_id)
             board = ranking.leaderboard(cum_saved, self.top_n)
             board.write.mode("overwrite").parquet(f"{self.out_dir}/{LEADERBOARD}/batch_id={batch_id}")
+            if self.preview > 0:
+                first = labels.orderBy(*keep).limit(self.preview) if keep else labels.limit(self.preview)
+                for row in first.collect():
+                    log.info("batch %d: %s", batch_id, row.asDict())
         finally:
             labels.unpersist()
             msgs.unpersist()

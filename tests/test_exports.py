@@ -10,7 +10,7 @@ import pytest
 from compare import duck
 
 from lexitide.plans import jobs
-from lexitide.plans.reference_sql import FITTED_POSTINGS_SQL, LEADERBOARD_SQL, ZERO_FILLED_COUNTS_SQL
+from lexitide.plans.sql_statements import FITTED_POSTINGS_SQL, LEADERBOARD_SQL, ZERO_FILLED_COUNTS_SQL
 
 
 @pytest.fixture(scope="module")

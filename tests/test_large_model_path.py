@@ -9,7 +9,7 @@ from compare import diff, duck
 
 from lexitide.operators import scoring, training
 from lexitide.plans import jobs
-from lexitide.plans.reference_sql import ORACLE_SQL
+from lexitide.plans.sql_statements import ORACLE_SQL
 
 
 AUTO_BROADCAST = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]

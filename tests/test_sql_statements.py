@@ -8,7 +8,7 @@ import pytest
 from compare import diff, duck
 
 from lexitide.plans import jobs
-from lexitide.plans.reference_sql import ORACLE_SQL
+from lexitide.plans.sql_statements import ORACLE_SQL
 
 JOB_NAMES = sorted(name for name in ORACLE_SQL if hasattr(jobs, f"{name}_job"))
 
@@ -37,10 +37,10 @@ def test_every_statement_has_a_job():
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_job_matches_reference_on_odd_tables(spark, data_root, name):
+def test_job_matches_statement_on_odd_tables(spark, data_root, name):
     _check(spark, os.path.join(data_root, "odd"), name)
 
 
 @pytest.mark.parametrize("name", SMALL_SCALE)
-def test_job_matches_reference_on_smallest_scale(spark, data_root, name):
+def test_job_matches_statement_on_smallest_scale(spark, data_root, name):
     _check(spark, os.path.join(data_root, "sf0.001"), name)

@@ -113,3 +113,15 @@ def test_progress_rows(spark, model, scratch):
     rows = stream.progress_rows(spark, q).orderBy("batch_id").collect()
     assert [r.batch_id for r in rows] == [0, 1, 2]
     assert [r.num_input_rows for r in rows] == [3, 3, 2]
+
+
+def test_preview_logs_the_first_labels(spark, model, scratch, caplog):
+    write_log(spark, f"{scratch}/log")
+    out = f"{scratch}/out"
+    counter = stream.TopicCounter(model, STOP_WORDS, out, top_k=2, min_total=2, top_n=3, preview=2)
+    with caplog.at_level("INFO", logger="lexitide.streaming"):
+        q = stream.start_topic_counts(read_log_stream(spark, f"{scratch}/log", 1), counter, f"{out}/_cp")
+        q.awaitTermination()
+    lines = [r.getMessage() for r in caplog.records if r.name == "lexitide.streaming"]
+    assert len(lines) == 6
+    assert lines[0].startswith("batch 0:")
