@@ -30,8 +30,6 @@ MESSAGE_FIELDS_DDL = f"id variant, text variant, lang variant, {CORRUPT_COLUMN}
 # White space that JSON allows around a value.
 JSON_WHITESPACE = " \t\n\r"
 
-MESSAGE_COLUMNS = ["is_object", "has_text", "id", "text", "has_lang", "lang", "is_json"]
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitide.functions.text import WORD_PATTERN, document_tokens, unless_stop_word, word_runs
+from lexitide.functions.text import WORD_PATTERN, unless_stop_word, word_runs
 
 # Topic-keyed tables at or below this many rows are broadcast to joins; above
 # it the join shuffles.  A topic row is a name and a bigint.
@@ -38,11 +38,6 @@ def join_topics(big: DataFrame, topics: DataFrame, n_topics: int | None, how: st
     return big.join(topics, "topic", how)
 
 
-def tokenize_corpus(corpus: DataFrame, stop_words: Sequence[str], pattern: str = WORD_PATTERN) -> DataFrame:
-    """``topic, tokens`` for a projected corpus (``topic, text``)."""
-    return corpus.select("topic", document_tokens("text", stop_words, pattern).alias("tokens"))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 

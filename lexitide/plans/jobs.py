@@ -24,7 +24,7 @@ from lexitide.functions.text import document_tokens, strip_non_printable, token_
 from lexitide.operators import ingest, quality, ranking, scoring, training
 from lexitide.plans.messages import log_messages, materialize, text_messages
 from lexitide.plans.model import TopicModel
-from lexitide.session import new_run_dir, table_path
+from lexitide.session import new_run_dir, stash, table_path
 from lexitide.sources import messages as msg_io
 from lexitide.sources import model_store
 from lexitide.sources.corpus import COMMENT_SCHEMA, corpus_project
@@ -157,9 +157,10 @@ def word_topic_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inverse_topic_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``word, df, idf`` with ``idf = ln(N / df)``."""
-    model, _ = fitted_model(spark, tables_dir)
-    return model.postings.select("word", "df", "idf").dropDuplicates(["word"])
+    """``word, df, idf`` with ``idf = ln(N / df)``; ``N`` counts topics without tokens too."""
+    counts_all = stash(_counts_with_empty(spark, tables_dir), "itf-counts")
+    n_topics = counts_all.select("topic").distinct().count()
+    return training.inverse_topic_frequency(training.word_topic_counts_only(counts_all), n_topics)
 
 
 def inverted_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
