@@ -79,12 +79,18 @@ def word_topic_counts_only(counts_with_empty: DataFrame) -> DataFrame:
     return counts_with_empty.where(F.col("word").isNotNull()).select("word", "topic", "n")
 
 
-def term_frequency(counts: DataFrame, totals: DataFrame, n_topics: int | None = None) -> DataFrame:
-    """``word, topic, n, total, tf``; ``tf = n / total`` (0 when the total is 0)."""
+def term_frequency(
+    counts: DataFrame, totals: DataFrame, n_topics: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``word, topic, n, total, tf`` (plus ``keep`` columns of ``totals``).
+
+    ``tf = n / total``, or 0 when the total is 0.
+    """
     joined = join_topics(counts, totals, n_topics)
     return joined.select(
         "word",
         "topic",
+        *keep,
         "n",
         "total",
         F.coalesce(F.try_divide(F.col("n").cast("double"), F.col("total")), F.lit(0.0)).alias("tf"),

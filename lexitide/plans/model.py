@@ -67,13 +67,14 @@ class TopicModel:
         checkpoint_root(comments.sparkSession)
         corpus = training.spread(corpus_project(comments, topic, text))
         counts_all = stash(training.word_topic_counts_with_empty(corpus, stop_words, pattern), "model-counts")
-        totals = stash(training.topic_totals_from_counts(counts_all), "model-totals")
-        n_topics = totals.count()
-        topics = stash(_topic_ids(totals, totals, n_topics), "model-topics")
+        totals_all = training.topic_totals_from_counts(counts_all)
+        ranked = sequential_rank(totals_all, [F.asc("topic")], "topic_id")
+        topics = stash(ranked.select("topic_id", "topic", "total"), "model-topics")
+        n_topics = topics.count()
+        totals = topics.select("topic", "total")
         counts = training.word_topic_counts_only(counts_all)
-        tf = training.term_frequency(counts, totals, n_topics)
-        post = training.postings(tf, n_topics)
-        post = stash(training.join_topics(post, topics.select("topic", "topic_id"), n_topics), "model-postings")
+        tf = training.term_frequency(counts, topics, n_topics, keep=["topic_id"])
+        post = stash(training.postings(tf, n_topics), "model-postings")
         word_df = stash(post.select("word", "df").dropDuplicates(["word"]), "model-word-df")
         return cls(post, totals, topics, n_topics, post.count(), word_df)
 
