@@ -451,11 +451,11 @@ def run_log_stream(
     return out, query
 
 
-def _log_stream(spark: SparkSession, tables_dir: str, stored: bool = False):
+def _log_stream(spark: SparkSession, tables_dir: str, stored: bool = False, write_labels: bool = False):
     stops = stop_words(spark, tables_dir)
     model = stored_model(spark, tables_dir) if stored else TopicModel.fit(comments(spark, tables_dir), stops)
     source = read_table_stream(spark, tables_dir, "message_log", msg_io.LOG_SCHEMA)
-    out, query = run_log_stream(spark, source, model, stops)
+    out, query = run_log_stream(spark, source, model, stops, write_labels=write_labels)
     return out, query
 
 
@@ -473,7 +473,7 @@ def stream_topic_counts_stored_model_job(spark: SparkSession, tables_dir: str) -
 
 def stream_message_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The label table written by the stream: one row per record."""
-    out, _ = _log_stream(spark, tables_dir)
+    out, _ = _log_stream(spark, tables_dir, write_labels=True)
     return stream.read_all_batches(spark, out, stream.LABELS).select("shard", "seq", "topic", "score", "status")
 
 
@@ -522,7 +522,7 @@ def stream_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten labels of each micro-batch, in log order."""
-    out, _ = _log_stream(spark, tables_dir)
+    out, _ = _log_stream(spark, tables_dir, write_labels=True)
     labels = stream.read_all_batches(spark, out, stream.LABELS)
     first = Window.partitionBy("batch_id").orderBy("shard", "seq")
     return (
