@@ -30,6 +30,11 @@ MESSAGE_FIELDS_DDL = f"id variant, text variant, lang variant, {CORRUPT_COLUMN}
 # White space that JSON allows around a value.
 JSON_WHITESPACE = " \t\n\r"
 
+# A closing brace followed, after optional white space and comma, by an
+# opening one: the only way text can hold a second value after a first
+# object that ends with "}".  Only such texts get the strict check.
+SECOND_VALUE_PATTERN = "\\}[ \\t\\n\\r]*,?[ \\t\\n\\r]*\\{"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,7 +61,9 @@ def decode_messages(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFra
 
     * ``is_object``: the whole text is one JSON object.  Text that opens with
       ``{`` must also close with ``}``, which rejects trailing garbage that a
-      lenient parser would skip.
+      lenient parser would skip; text that may hold a second value after the
+      first object (see ``SECOND_VALUE_PATTERN``) must also read as exactly one
+      element when wrapped in brackets.
     * ``has_text`` / ``has_lang``: the key is present, whatever its value.
     * ``id``, ``text``, ``lang``: typed values, null on a type mismatch.
     * ``is_json``: for non-objects, whether the text is valid JSON at all
@@ -75,8 +82,10 @@ def decode_messages(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFra
     )
     j = F.col("_j")
     bare = F.col("_bare")
+    wrapped = F.concat(F.lit("["), F.col("_msg"), F.lit("]"))
+    single = F.when(bare.rlike(SECOND_VALUE_PATTERN), F.json_array_length(wrapped) == 1).otherwise(F.lit(True))
     is_object = F.coalesce(
-        j.isNotNull() & j[CORRUPT_COLUMN].isNull() & bare.startswith("{") & bare.endswith("}"),
+        j.isNotNull() & j[CORRUPT_COLUMN].isNull() & bare.startswith("{") & bare.endswith("}") & single,
         F.lit(False),
     )
     flagged = parsed.select(*keep, "_msg", "_j", "_bare", is_object.alias("is_object"))

@@ -94,6 +94,9 @@ INGEST_LINES = [
     ("[1, 2]", "not_object"),
     ('{"id":12,"text":5,"lang":"en"}', "text_not_string"),
     ('{"id":13,"text":"x","lang":"en"} trailing', "bad_json"),
+    ('{"id":14,"text":"x","lang":"en"}{"id":15}', "bad_json"),
+    ('{"id":16,"text":"x","lang":"en"}, {"id":17}', "bad_json"),
+    ('{"id":18,"text":"}{","lang":"en","e":[{"a":1}, {"b":2}]}', "accepted"),
 ]
 
 

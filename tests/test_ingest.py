@@ -19,21 +19,21 @@ def test_first_failing_test_names_the_reason(spark):
 
 def test_accepted_lines_are_trimmed_but_otherwise_unchanged(spark):
     rows = ingest.accepted_lines(_lines(spark)).orderBy("line_no").collect()
-    assert [r.line_no for r in rows] == [1, 4, 10]
+    assert [r.line_no for r in rows] == [1, 4, 10, 16]
     assert rows[2].value == '{"id":10,"text":"x","lang":"en"}'
     assert rows[0].value == INGEST_LINES[0][0]
 
 
 def test_rejects_have_exactly_one_reason(spark):
     rows = ingest.rejected_lines(_lines(spark)).collect()
-    assert len(rows) == len({r.line_no for r in rows}) == len(INGEST_LINES) - 3
+    assert len(rows) == len({r.line_no for r in rows}) == len(INGEST_LINES) - 4
 
 
 def test_outcome_counts_list_every_outcome(spark):
     got = {r.outcome: r.n_lines for r in ingest.outcome_counts(_lines(spark)).collect()}
     assert set(got) == set(ingest.OUTCOMES)
     assert sum(got.values()) == len(INGEST_LINES)
-    assert got["accepted"] == 3 and got["not_object"] == 1
+    assert got["accepted"] == 4 and got["not_object"] == 1
 
 
 def test_decode_lines_types(spark):
@@ -57,4 +57,4 @@ def test_publish_and_read_back(spark, scratch):
     back = sorted(r.value for r in msg_io.read_records(spark, f"{scratch}/out").collect())
     assert back == sorted(r.value for r in accepted.collect())
     msg_io.publish_records(msg_io.as_records(accepted), f"{scratch}/out")
-    assert msg_io.read_records(spark, f"{scratch}/out").count() == 3
+    assert msg_io.read_records(spark, f"{scratch}/out").count() == 4
