@@ -2,12 +2,14 @@
 
 Model checkpoints, stream checkpoints and snapshots must live on storage that
 every executor and a restarted driver can reach.  The cluster names that folder
-in ``spark.checkpoint.dir``; jobs read it from the session and never fall back
-to a machine-local temporary folder.
+in ``spark.checkpoint.dir``; jobs read it from the session. Only a session that runs
+in a single process, where every folder is shared, may leave it unset.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if re.fullmatch(r"local(\[[^,\]]*(,[^\]]*)?\])?", sc.master):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="lexitide-"))
+            return sc.getCheckpointDir()
         raise WorkDirUnset(
             "set spark.checkpoint.dir to a folder on shared storage before running this job"
         )
