@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+DROP_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class WorkDirUnset(RuntimeError):
     """Raised when the session names no shared checkpoint folder."""
@@ -69,8 +71,15 @@ def stash(df: DataFrame, job: str) -> DataFrame:
 
     This cuts the lineage like ``DataFrame.checkpoint()``, in one job, and the
     result is an ordinary Parquet table: columns are pruned on read and the
-    optimizer sees its real size.
+    optimizer sees its real size.  What the job has shuffled is dropped from the
+    executors' disks as soon as the table is written, for nothing reads it again.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(DROP_SHUFFLED, "false")
+    spark.conf.set(DROP_SHUFFLED, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLED, before)
+    return spark.read.parquet(path)
