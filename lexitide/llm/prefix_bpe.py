@@ -23,6 +23,7 @@ from lexitide.session import table_path
 # How texts are cut into pieces, each of which is encoded by itself.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+CACHED = 150_000  # entries of each cache in a task
 SHORT_PIECE = 64  # bytes; longer pieces are rare and don't share their prefixes
 
 
@@ -60,7 +61,7 @@ class PrefixBpe:
         key = left, right
         known = self._adjacent.get(key)
         if known is None:
-            if len(self._adjacent) >= 1_000_000:
+            if len(self._adjacent) >= CACHED:
                 self._adjacent.clear()
             known = self._adjacent[key] = self._merged(left + right) == [t for t in key if t]
         return known
@@ -73,7 +74,7 @@ class PrefixBpe:
                 found = prefix[start:]
                 if found in self.ranks and self.may_follow(self.last_token(prefix[:start]), found):
                     break
-            self._last[prefix] = found
+            found = self._last[prefix] = self.tokens[self.ranks[found]]
         return found
 
     def last_tokens(self, data: bytes, known: list[bytes], stop: Callable[[list[bytes]], bool] | None = None) -> list[bytes]:
@@ -118,7 +119,7 @@ class PrefixBpe:
             return [data]
         if len(data) > SHORT_PIECE:
             return self.walk(self.last_tokens(data, []))
-        if len(self._last) >= 500_000:
+        if len(self._last) >= CACHED:
             self._last = {b"": b""}
         tokens = []
         while data:

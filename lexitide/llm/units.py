@@ -23,7 +23,7 @@ def word_units(text: str) -> list[str]:
 class UnitCache(dict):
     """Maps a unit to what ``encode`` makes of it, for ``limit`` units at a time."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 150_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
