@@ -30,10 +30,10 @@ MESSAGE_FIELDS_DDL = f"id variant, text variant, lang variant, {CORRUPT_COLUMN}
 # White space that JSON allows around a value.
 JSON_WHITESPACE = " \t\n\r"
 
-# A closing brace followed, after optional white space and comma, by an
-# opening one: the only way text can hold a second value after a first
-# object that ends with "}".  Only such texts get the strict check.
-SECOND_VALUE_PATTERN = "\\}[ \\t\\n\\r]*,?[ \\t\\n\\r]*\\{"
+# Escapes of half a surrogate pair, which stand for no character.  A backslash
+# before them that is itself escaped is kept.
+HIGH, LOW = r"\\u[dD][89abAB][0-9a-fA-F]{2}", r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*)(?:{HIGH}(?!{LOW})|(?<!{HIGH}){LOW})"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,14 +56,23 @@ def utf8_text(payload: Column | str) -> Column:
     return F.when(F.is_valid_utf8(p), p.cast("string"))
 
 
+def one_value(text: Column | str) -> Column:
+    """Whether nothing but one JSON value is in the text; null or false if not.
+
+    The parsers stop after the first value.  Text behind it shows when the whole
+    is put into an array, which then has another length or no end, and into an
+    object, which then has another number of keys.
+    """
+    t = _col(text)
+    in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return in_array & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1)
+
+
 def decode_messages(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns, ``_msg`` (the text) and the decoded message fields.
 
-    * ``is_object``: the whole text is one JSON object.  Text that opens with
-      ``{`` must also close with ``}``, which rejects trailing garbage that a
-      lenient parser would skip; text that may hold a second value after the
-      first object (see ``SECOND_VALUE_PATTERN``) must also read as exactly one
-      element when wrapped in brackets.
+    * ``is_object``: the whole text is one JSON object (see ``one_value``).
+      Half surrogate pairs in its strings are dropped.
     * ``has_text`` / ``has_lang``: the key is present, whatever its value.
     * ``id``, ``text``, ``lang``: typed values, null on a type mismatch.
     * ``is_json``: for non-objects, whether the text is valid JSON at all
@@ -73,19 +82,18 @@ def decode_messages(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFra
     """
     keep = list(keep)
     staged = df.select(*keep, text.alias("_msg"))
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+    clean = F.when(F.col("_msg").rlike(LONE_SURROGATE), F.regexp_replace("_msg", LONE_SURROGATE, "$1")).otherwise(F.col("_msg"))
     parsed = staged.select(
         *keep,
         "_msg",
-        F.from_json("_msg", MESSAGE_FIELDS_DDL, opts).alias("_j"),
+        F.from_json(clean, MESSAGE_FIELDS_DDL, opts).alias("_j"),
         F.btrim("_msg", F.lit(JSON_WHITESPACE)).alias("_bare"),
     )
     j = F.col("_j")
     bare = F.col("_bare")
-    wrapped = F.concat(F.lit("["), F.col("_msg"), F.lit("]"))
-    single = F.when(bare.rlike(SECOND_VALUE_PATTERN), F.json_array_length(wrapped) == 1).otherwise(F.lit(True))
     is_object = F.coalesce(
-        j.isNotNull() & j[CORRUPT_COLUMN].isNull() & bare.startswith("{") & bare.endswith("}") & single,
+        j.isNotNull() & j[CORRUPT_COLUMN].isNull() & bare.startswith("{") & bare.endswith("}") & one_value("_msg"),
         F.lit(False),
     )
     flagged = parsed.select(*keep, "_msg", "_j", "_bare", is_object.alias("is_object"))
@@ -100,6 +108,9 @@ def decode_messages(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFra
         F.when(obj, j["lang"].isNotNull()).alias("has_lang"),
         F.when(obj, variant_string(j["lang"])).alias("lang"),
         F.when(
-            ~obj, ~F.coalesce(bare.startswith("{"), F.lit(False)) & F.try_parse_json("_msg").isNotNull()
+            ~obj,
+            ~F.coalesce(bare.startswith("{"), F.lit(False))
+            & F.try_parse_json("_msg").isNotNull()
+            & F.coalesce(one_value("_msg"), F.lit(False)),
         ).alias("is_json"),
     )

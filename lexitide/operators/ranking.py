@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitide.operators.training import join_topics
+from lexitide.session import stash
 
 
 def count_order() -> list[Column]:
@@ -44,14 +45,17 @@ def leaderboard(counts: DataFrame, top_n: int = 10, skip: int = 0) -> DataFrame:
 def sequential_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number every row 1, 2, ... in ``order`` without gathering the rows into one task.
 
-    The rows are range-partitioned and sorted by Spark.  Each partition counts
-    its rows; a running sum over that per-partition table (one row per
-    partition) gives each partition its first rank; every row adds its offset
-    inside the partition.  The one shuffle of the sort is shared by both uses
-    of the sorted rows.
+    The rows are range-partitioned and sorted by Spark, and written once with
+    their partition and position: a second sort may cut the ranges elsewhere.
+    Each partition counts its rows; a running sum over that per-partition table
+    (one row per partition) gives each partition its first rank; every row adds
+    its offset inside the partition.
     """
-    s = df.orderBy(*order).select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
+    s = stash(
+        df.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
+        ),
+        "ranked-rows",
     )
     parts = s.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,8 @@
 """Stop-word lists.
 
 The analyzers need the list as a literal set so the filter compiles into a
-hash lookup inside the tokenizer.  The list is a small, fixed-size table, so
-it is read to the driver once, behind a size check.
+hash lookup inside the tokenizer.  The list is a small table that does not grow
+with the data, so it is read to the driver once.
 """
 
 from __future__ import annotations
@@ -10,23 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A stop-word list is a short vocabulary of function words; anything much
-# larger is almost certainly the wrong table.
-MAX_STOP_WORDS = 100_000
 
-
-def stop_word_list(stop_words: DataFrame, column: str = "word", limit: int = MAX_STOP_WORDS) -> list[str]:
-    """Return the distinct, non-null words of a stop-word table, sorted.
-
-    Raises ``ValueError`` when the table holds more than ``limit`` words.
-    """
-    words = (
-        stop_words.select(F.col(column).alias("w"))
-        .where(F.col("w").isNotNull())
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(words) > limit:
-        raise ValueError(f"stop-word table has more than {limit} words")
-    return sorted(r.w for r in words)
+def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
+    """Return the distinct, non-null words of a stop-word table, sorted."""
+    words = stop_words.select(F.col(column).alias("w")).where(F.col("w").isNotNull()).distinct()
+    return sorted(r.w for r in words.collect())
