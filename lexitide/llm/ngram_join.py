@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,13 @@ from lexitide.session import stash, table_path
 GROUPS = 32  # coordinates of a point
 FANOUT = 32  # children of a tree node
 SMALL_BLOCK = 16  # blocks up to this size are compared pair by pair
+SLICES = 4  # by hash, in which sets are compared one after the other, so that less of them is on disk at once
 CHUNK = 20_000  # texts of a larger block are spread over chunks of about this size
 FREQUENT = 8  # texts of a batch that must share a shingle for it to be reported as frequent
 FREQUENT_KEPT = 500_000  # the most frequent shingles are put last; the number only affects speed
 
+SLICE_NAMES = [f"shingles_{i}" for i in range(SLICES)]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -47,20 +51,49 @@ class Rule:
         return n + (-self.percent * n // 100) + 1
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles. Fewer words make one shingle, none make none."""
-    import xxhash
+class Shingler:
+    """Sorted 64-bit hashes of a text's distinct shingles of so many words.
+
+    Fewer words make one shingle, none make none. All words of a text are hashed at
+    once: each byte has a random code, weighted by a power for its position, and a
+    word is the difference of two running sums, moved back to position 0.
+    """
 
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()  # both touch ASCII only
-    if not found:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    length = min(words, len(codes))
-    mixed = np.full(len(codes) - length + 1, length, np.uint64)
-    for i in range(length):
-        mixed = (mixed ^ codes[i : len(codes) - length + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    def __init__(self, words: int):
+        self.words = words
+        self.codes = self._mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        self.blank = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+        self._grow(1 << 16)
+
+    def _grow(self, n: int) -> None:
+        factor = 0x2545F4914F6CDD1B
+        powers = lambda x: np.multiply.accumulate(np.append(np.uint64(1), np.full(n, x, np.uint64)))
+        self.up, self.down = powers(factor), powers(pow(factor, -1, 1 << 64))
+
+    @staticmethod
+    def _mixed(x: np.ndarray) -> np.ndarray:
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+        return x ^ (x >> np.uint64(32))
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)  # lower() touches ASCII only
+        if len(data) > len(self.up):
+            self._grow(2 * len(data))
+        blank = np.ones(len(data) + 2, bool)
+        blank[1:-1] = self.blank[data]
+        edges = np.flatnonzero(blank[1:] != blank[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        if not len(starts):
+            return np.empty(0, np.uint64)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.codes[data] * self.up[: len(data)], out=sums[1:])
+        words = self._mixed((sums[ends] - sums[starts]) * self.down[starts])
+        length = min(self.words, len(words))
+        found = np.full(len(words) - length + 1, length, np.uint64)
+        for i in range(length):
+            found = self._mixed(found * np.uint64(3) + words[i : len(words) - length + 1 + i])
+        found.sort()
+        return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _points(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -68,10 +101,11 @@ def _points(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     import xxhash
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingler(rule.words)
         for batch in batches:
             seen, sizes, digests, points = {}, [], [], []
             for text in batch.column("text"):
-                own = shingles(text.as_py(), rule.words)
+                own = shingles(text.as_py())
                 digest = xxhash.xxh3_128_digest(own.tobytes())
                 sizes.append(len(own))
                 digests.append(digest)
@@ -96,20 +130,24 @@ def _points(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _signatures(rule: Rule, frequent: np.ndarray, texts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The first shingles of every text, the frequent ones being last in order; copies in a partition once."""
 
+    low = np.uint64((1 << 20) - 1)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        shingles, seen = Shingler(rule.words), set()
+        maybe = np.zeros(1 << 20, bool)  # rules most of the others out at once
+        maybe[frequent & low] = True
         for batch in batches:
             ids, found, spread = [], [], []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                own = shingles(text.as_py(), rule.words)
+                own = shingles(text.as_py())
                 if not len(own) or key is None or (digest := hash(own.tobytes())) in seen:
                     continue
                 seen.add(digest)
                 often = np.zeros(len(own), np.int64)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-                    often = np.where(frequent[at] == own, texts[at], 0)
-                first = np.lexsort((own, often))[: rule.prefix(len(own))]
+                if len(check := np.flatnonzero(maybe[own & low])):
+                    at = np.minimum(np.searchsorted(frequent, own[check]), len(frequent) - 1)
+                    often[check] = np.where(frequent[at] == own[check], texts[at], 0)
+                first = np.argsort(often, kind="stable")[: rule.prefix(len(own))]
                 found.append(own[first])
                 spread.append(often[first] // CHUNK + 1)
                 ids.append(np.full(len(first), key, np.int64))
@@ -145,6 +183,15 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from table.filter(pa.array(keep)).to_batches()
 
 
+def _several_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a block once, and only blocks that have several nodes or chunks."""
+    for table, sizes in _whole_blocks(batches):
+        block, node = np.repeat(np.arange(len(sizes)), sizes), table["node"].to_numpy()
+        new = np.append(True, (block[1:] != block[:-1]) | (node[1:] != node[:-1]))
+        several = np.bincount(block, weights=new)[block] > 1
+        yield from table.filter(pa.array(new & (several | (table["chunks"].to_numpy() > 1)))).to_batches()
+
+
 class CountTree:
     """R-tree over points of non-negative counts. A node keeps its largest coordinates and smallest size."""
 
@@ -199,22 +246,30 @@ def _candidates(rule: Rule, most: int) -> Callable[[Iterator[pa.RecordBatch]], I
             points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
             starts = np.cumsum(sizes) - sizes
             block, size = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
-            left, right, more = [], [], []
+            lefts, rights = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for step in range(1, min(SMALL_BLOCK, int(sizes.max()))):
                 a = np.flatnonzero((size[:-step] <= SMALL_BLOCK) & (block[:-step] == block[step:]) & (root[:-step] != root[step:]))
                 b = a + step
                 fits = np.minimum(points[a], points[b]).sum(axis=1) * (100 + rule.percent) >= rule.needed(n[a] + n[b])
-                left.append(ids[a[fits]])
-                right.append(ids[b[fits]])
-                more.append(np.zeros(int(fits.sum()), bool))
+                lefts.append(a[fits])
+                rights.append(b[fits])
+            a, b = np.concatenate(lefts), np.concatenate(rights)
+            left, right, more = [], [], []
+            for one, two in ((a, b), (b, a)):  # every text names its first partners on either side
+                order = np.lexsort((two, one))
+                one, two = one[order], two[order]
+                place = np.arange(len(one)) - np.searchsorted(one, one)
+                left.append(ids[one[place < most]])
+                right.append(ids[two[place < most]])
+                more.append((np.searchsorted(one, one, "right") - np.searchsorted(one, one) > most)[place < most])
             for k in np.flatnonzero(sizes > SMALL_BLOCK):
                 own = slice(starts[k], starts[k] + sizes[k])
                 for a, b, rest in _block_pairs(ids[own], root[own], n[own], points[own], rule, most):
                     left.append(a)
                     right.append(b)
                     more.append(np.full(len(a), rest))
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
+            a, b = np.concatenate(left), np.concatenate(right)
+            if len(a):
                 pairs, at = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0, return_inverse=True)
                 rest = np.zeros(len(pairs), bool)
                 np.logical_or.at(rest, at.ravel(), np.concatenate(more))
@@ -233,11 +288,13 @@ def _sets(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     import xxhash
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingler(rule.words)
         for batch in batches:
-            own = [shingles(text.as_py(), rule.words) for text in batch.column("text")]
+            own = [shingles(text.as_py()) for text in batch.column("text")]
             digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in own], pa.binary())
-            sets = pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([digests, sets], ["digest", "shingles"])
+            slices = [[s[s % np.uint64(SLICES) == i].view(np.int64) for s in own] for i in range(SLICES)]
+            columns = [pa.array(s, pa.list_(pa.int64())) for s in slices]
+            yield pa.RecordBatch.from_arrays([digests, *columns], ["digest", *SLICE_NAMES])
 
     return read
 
@@ -263,7 +320,9 @@ def _blocks(texts: DataFrame, measured: DataFrame, standing: DataFrame, rule: Ru
         .mapInArrow(_shared, "shingle long, chunks long, id long, chunk long")
         .join(standing, "id")
         .select("shingle", "chunks", "chunk", "node")
-        .distinct(),
+        .repartition("shingle", "chunk")
+        .sortWithinPartitions("shingle", "chunk", "node")
+        .mapInArrow(_several_nodes, "shingle long, chunks long, chunk long, node long"),
         "ngram-blocks",
     )
 
@@ -277,7 +336,7 @@ def _untested_pairs(blocks: DataFrame, nodes: DataFrame, tested: DataFrame | Non
     pairs = (
         blocks.join(nodes, "node")
         .repartition("shingle", "chunk")
-        .sortWithinPartitions("shingle", "chunk")
+        .sortWithinPartitions("shingle", "chunk", "node")
         .mapInArrow(_candidates(rule, most), "a long, b long, more boolean")
         .groupBy("a", "b")
         .agg(F.max("more").alias("more"))
@@ -291,10 +350,29 @@ def _untested_pairs(blocks: DataFrame, nodes: DataFrame, tested: DataFrame | Non
 
 
 def _shingle_sets(texts: DataFrame, classes: DataFrame, wanted: DataFrame, rule: Rule) -> DataFrame:
-    """``node, shingles`` of the wanted nodes."""
+    """``node`` and the slices of its shingles, for the wanted nodes."""
     ids = classes.join(wanted.distinct(), "node", "left_semi").select("node", "digest", F.col("first").alias("id"))
-    own = texts.join(ids.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(rule), "digest binary, shingles array<long>")
-    return stash(own.dropDuplicates(["digest"]).join(ids, "digest").select("node", "shingles"), "ngram-sets")
+    own = texts.join(ids.select("id").distinct(), "id", "left_semi").mapInArrow(
+        _sets(rule), ", ".join(["digest binary", *(f"{s} array<long>" for s in SLICE_NAMES)])
+    )
+    return stash(own.join(ids, "digest").dropDuplicates(["node"]).select("node", *SLICE_NAMES), "ngram-sets")
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
+    """``a, b``: the components of the pairs that link by their whole sets."""
+    parts = []
+    for name in SLICE_NAMES:
+        one, two = sets.select("node", name).toDF("a", "one"), sets.select("node", name).toDF("b", "two")
+        both = pairs.join(one, "a").join(two, "b").select("a", "b", F.size(F.array_intersect("one", "two")).alias("shared"))
+        parts.append(stash(both, "ngram-shared"))
+    shared = reduce(DataFrame.unionByName, parts).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    known = nodes.select("node", "n", "root")
+    return (
+        shared.join(known.toDF("a", "n_a", "root_a"), "a")
+        .join(known.toDF("b", "n_b", "root_b"), "b")
+        .where(F.col("shared") * (100 + rule.percent) >= rule.percent * (F.col("n_a") + F.col("n_b")))
+        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    )
 
 
 def linked_texts(rows: DataFrame, key: str, text: str, words: int = 5, percent: int = 80) -> DataFrame:
@@ -335,13 +413,7 @@ def linked_texts(rows: DataFrame, key: str, text: str, words: int = 5, percent:
             if sets is None:  # every text that has a candidate at all is in a pair of the first round
                 ends = fresh.select(F.col("a").alias("node")).union(fresh.select("b"))
                 sets = _shingle_sets(texts, classes, ends.union(blocks.where("chunks > 1").select("node")), rule)
-            one, two = sets.toDF("a", "one"), sets.toDF("b", "two")
-            common = F.size(F.array_intersect("one", "two")) * (100 + percent)
-            alike = fresh.join(one, "a").join(two, "b").where(common >= percent * (F.size("one") + F.size("two")))
-            roots = nodes.select("node", "root")
-            edges = alike.select("a", "b").join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-            merged = connected_components(edges.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-            merged = merged.toDF("root", "new_root")
+            merged = connected_components(_alike(fresh, sets, nodes, rule)).toDF("root", "new_root")
             nodes = stash(
                 nodes.join(merged, "root", "left").select("node", "n", "point", F.coalesce("new_root", "root").alias("root")),
                 "ngram-nodes",
@@ -349,7 +421,7 @@ def linked_texts(rows: DataFrame, key: str, text: str, words: int = 5, percent:
             tested = fresh if tested is None else tested.union(fresh)
         elif not more:
             break
-        most *= 8
+        most *= 64
     members = classes.select("digest", "node", "first").join(nodes.select("node", "root"), "node")
     smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
     return points.join(members.join(smallest, "root").select("digest", "component_id"), "digest", "left").select(
