@@ -24,7 +24,7 @@ from lexitide.functions.text import document_tokens, strip_non_printable, token_
 from lexitide.operators import ingest, quality, ranking, scoring, training
 from lexitide.plans.messages import log_messages, materialize, text_messages
 from lexitide.plans.model import TopicModel
-from lexitide.session import new_run_dir, stash, table_path
+from lexitide.session import is_folder, new_run_dir, stash, table_path
 from lexitide.sources import messages as msg_io
 from lexitide.sources import model_store
 from lexitide.sources.corpus import COMMENT_SCHEMA, corpus_project
@@ -32,6 +32,7 @@ from lexitide.sources.stop_words import stop_word_list
 from lexitide.streaming import counts as stream
 
 LOG_KEY = ["shard", "seq"]
+FILES_PER_BATCH = 200  # of a streamed table, which bounds each micro-batch
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,12 +40,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """Stream the files of one table of the folder (all of them in the first batch)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    """Stream one table of the folder, ``FILES_PER_BATCH`` files at a time; it may be a single file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -175,18 +176,13 @@ def topic_top_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.topic_top_terms(model.postings, 10)
 
 
-def fit_and_store(spark: SparkSession, tables_dir: str) -> tuple[TopicModel, str]:
-    """Fit on the corpus and replace a stored model with it.
+def fit_and_store(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> tuple[TopicModel, str]:
+    """Fit on the corpus and store totals and index in ``model_dir``, by default a fresh folder.
 
-    The model folder first receives the earlier stored model of the tables
-    folder (``model_totals``, ``model_index``); the fit then replaces both
-    tables, so what is read back holds no row of the earlier model.
+    Both tables are replaced, so what is read back holds no row of an earlier model.
     """
     model, _ = fitted_model(spark, tables_dir)
-    out = new_run_dir(spark, "model")
-    earlier_totals = read_table(spark, tables_dir, "model_totals")
-    earlier_totals.select("subreddit", "word_count").write.mode("overwrite").parquet(f"{out}/totals")
-    read_table(spark, tables_dir, "model_index").select("word", "counts").write.mode("overwrite").parquet(f"{out}/index")
+    out = model_dir or new_run_dir(spark, "model")
     model_store.write_totals(model.totals, f"{out}/totals")
     model_store.write_index(training.index_json(model.postings), f"{out}/index")
     return model, out
@@ -397,7 +393,7 @@ def message_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accept valid English lines with text and publish them to a fresh folder."""
-    accepted = ingest.accepted_lines(lines(spark, tables_dir))
+    accepted = stash(ingest.accepted_lines(lines(spark, tables_dir)), "accepted")
     msg_io.publish_records(msg_io.as_records(accepted), new_run_dir(spark, "published"))
     return accepted
 
@@ -516,8 +512,8 @@ def stream_batch_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Progress of every completed micro-batch of the counting stream."""
-    _, query = _log_stream(spark, tables_dir)
-    return stream.progress_rows(spark, query)
+    out, _ = _log_stream(spark, tables_dir)
+    return stream.read_all_batches(spark, out, stream.PROGRESS)
 
 
 def label_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:

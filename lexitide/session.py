@@ -66,6 +66,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any file system that Spark reads is a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def stash(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the checkpoint root and read it back.
 

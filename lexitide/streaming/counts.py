@@ -9,7 +9,8 @@ Every batch ``b`` writes, under the output folder,
 
 * ``labels/batch_id=b``      the label of each record of the batch (optional),
 * ``counts/batch_id=b``      cumulative counts of every topic after ``b``,
-* ``leaderboard/batch_id=b`` the ``top_n`` topics after ``b``.
+* ``leaderboard/batch_id=b`` the ``top_n`` topics after ``b``,
+* ``progress/batch_id=b``    records read, milliseconds taken and end time of ``b``.
 
 Counts after ``b`` are the counts after ``b - 1`` plus the matches of ``b``.
 Each folder is replaced as a whole, so when a batch is run again after a
@@ -22,6 +23,7 @@ complete once its ``_SUCCESS`` marker exists; readers take only such folders.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,6 +41,7 @@ log = logging.getLogger("lexitide.streaming")
 LABELS = "labels"
 COUNTS = "counts"
 LEADERBOARD = "leaderboard"
+PROGRESS = "progress"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -117,7 +120,7 @@ class TopicCounter:
             raise RuntimeError(f"counts snapshot of batch {batch_id - 1} is missing") from err
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, began = batch.sparkSession, time.monotonic()
         msgs, keep = self.messages(batch)
         msgs = msgs.persist()
         labels = scoring.classify(msgs, self.model, keep, self.top_k, self.min_total).persist()
@@ -134,6 +137,11 @@ class TopicCounter:
             cum_saved = read_batch(spark, self.out_dir, COUNTS, batch_id)
             board = ranking.leaderboard(cum_saved, self.top_n)
             board.write.mode("overwrite").parquet(f"{self.out_dir}/{LEADERBOARD}/batch_id={batch_id}")
+            took = int(1000 * (time.monotonic() - began))
+            progress = msgs.agg(
+                F.count("*").alias("num_input_rows"), F.lit(took).cast("bigint").alias("batch_ms"), F.now().alias("ended_at")
+            )
+            progress.write.mode("overwrite").parquet(f"{self.out_dir}/{PROGRESS}/batch_id={batch_id}")
             if self.preview > 0:
                 first = labels.orderBy(*keep).limit(self.preview) if keep else labels.limit(self.preview)
                 for row in first.collect():
@@ -165,20 +173,3 @@ def start_topic_counts(
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
-
-def progress_rows(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """``batch_id, num_input_rows, trigger_ms, add_batch_ms, timestamp`` per completed batch."""
-    rows = []
-    for p in query.recentProgress:
-        d = p.get("durationMs", {}) if isinstance(p, dict) else {}
-        rows.append(
-            (
-                int(p["batchId"]),
-                int(p.get("numInputRows", 0)),
-                int(d.get("triggerExecution", 0)),
-                int(d.get("addBatch", 0)),
-                str(p.get("timestamp")),
-            )
-        )
-    schema = "batch_id bigint, num_input_rows bigint, trigger_ms bigint, add_batch_ms bigint, timestamp string"
-    return spark.createDataFrame(rows, schema)

@@ -110,7 +110,7 @@ def test_progress_rows(spark, model, scratch):
     out = f"{scratch}/out"
     q = stream.start_topic_counts(read_log_stream(spark, f"{scratch}/log", 1), _counter(model, out), f"{out}/_cp")
     q.awaitTermination()
-    rows = stream.progress_rows(spark, q).orderBy("batch_id").collect()
+    rows = stream.read_all_batches(spark, out, stream.PROGRESS).orderBy("batch_id").collect()
     assert [r.batch_id for r in rows] == [0, 1, 2]
     assert [r.num_input_rows for r in rows] == [3, 3, 2]
 
