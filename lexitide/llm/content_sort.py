@@ -120,7 +120,7 @@ def without_copies(rows: DataFrame, key: str, text: Column, keep: str = "smalles
     return (
         matched.join(kept, (matched[key] == kept["_key"]) & (matched["_own"] == kept["_digest"]))
         .dropDuplicates(["_key", "_digest"])
-        .select(*(matched[c] for c in rows.columns))
+        .drop("_own", "_key", "_digest")
     )
 
 

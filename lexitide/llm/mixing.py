@@ -35,7 +35,7 @@ def _shared(children: DataFrame, parent: list[str]) -> DataFrame:
 
     What full children can't take goes to their siblings by weight. With the
     children sorted by capacity for each unit of weight, those that get full come
-    first; the level at which the first other child stands holds for all the rest.
+    first; the level of the first other child, which is the highest, holds for all the rest.
     """
     order = [F.col("_capacity") / F.col("_weight"), *(F.col(c) for c in children.columns if c.startswith("_level"))]
     by_need = Window.partitionBy(*parent).orderBy(*order)
@@ -46,8 +46,8 @@ def _shared(children: DataFrame, parent: list[str]) -> DataFrame:
     full = F.col("_capacity") <= F.col("_weight") * F.col("_fill")
     return (
         children.withColumn("_fill", level)
-        .withColumn("_rest", F.min(F.when(~full, F.struct(F.col("_capacity") / F.col("_weight"), "_fill"))).over(everyone))
-        .withColumn("_budget", F.when(full, F.col("_capacity")).otherwise(F.col("_weight") * F.col("_rest._fill")))
+        .withColumn("_rest", F.max(F.when(~full, F.col("_fill"))).over(everyone))
+        .withColumn("_budget", F.when(full, F.col("_capacity")).otherwise(F.col("_weight") * F.col("_rest")))
         .drop("_fill", "_rest", "_weight", "_capacity")
     )
 
@@ -143,7 +143,7 @@ def mix(
         .withColumn("_epochs", epochs)
         .where("_epochs > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)))
-        .select(*rows.columns, "epoch", "mix_tokens")
+        .select(*(f"`{c}`" for c in rows.columns), "epoch", "mix_tokens")
     )
 
 

@@ -60,11 +60,15 @@ def measure(text: str) -> tuple[int, int, int, int, int, int]:
     )
 
 
-@F.pandas_udf(MEASURES)
-def measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def measures(text: Column) -> Column:
+    """All measures of a text as a struct; a null text counts as empty."""
     names = [field.split()[0] for field in MEASURES.split(", ")]
-    for batch in texts:
-        yield pd.DataFrame([measure(t or "") for t in batch], columns=names, dtype="int64")
+
+    def measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            yield pd.DataFrame([measure(t or "") for t in batch], columns=names, dtype="int64")
+
+    return F.pandas_udf(measured, MEASURES)(text)
 
 
 def mask(rules: list[str]) -> int:

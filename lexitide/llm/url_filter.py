@@ -124,12 +124,12 @@ def calibrated_threshold(scored: DataFrame, accepted: str) -> float:
     yes, no = sum(b["yes"] for b in bins), sum(b["no"] for b in bins)
     if not yes or not no:
         return 0.0
-    best, threshold, below_yes, below_no = -1.0, 0.0, 0, 0
+    best, threshold, below_yes, below_no, previous = -1.0, 0.0, 0, 0, bins[0]["bin"] - 1
     for b in bins:
         accuracy = (yes - below_yes) / yes + below_no / no
         if accuracy > best:
-            best, threshold = accuracy, (b["bin"] - 0.5) * step
-        below_yes, below_no = below_yes + b["yes"], below_no + b["no"]
+            best, threshold = accuracy, (previous + b["bin"]) / 2 * step  # the middle of the gap
+        previous, below_yes, below_no = b["bin"], below_yes + b["yes"], below_no + b["no"]
     return threshold
 
 
