@@ -34,7 +34,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     levels = {"domain": mixing.document_form(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
     tokens = mixing.estimated_tokens(F.col("text"))
     mixed = mixing.mix(docs, "doc_id", levels, tokens, mixing.DOCUMENT_WEIGHTS, budget_share=0.9, max_epochs=1, seed=17)
-    return mixed.select(*docs.columns)
+    return mixed.select(*(f"`{c}`" for c in docs.columns))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
