@@ -98,7 +98,8 @@ def scan_secrets(rows: DataFrame, key: str, text: Column, owner: str) -> DataFra
     scanned one by one and don't add owners.
     """
     places = stash(secret_places(rows, text, list(dict.fromkeys([key, owner]))), "secret-places")
-    owned = places.join(ownership(places, owner), "hash", "left")
+    # texts without a secret have no hash; joined, they would all meet in one task
+    owned = places.join(ownership(places, owner), "hash").unionByName(places.where("hash is null"), allowMissingColumns=True)
     base = F.col("kind") < len(PATTERNS)
     live = (F.col("owners") < WIDELY_COPIED) & (F.col("size") >= OPAQUE[3])
     span = lambda kind: F.struct("start", kind.alias("kind"), "end")
