@@ -17,12 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitide.llm.units import UnitCache
+from lexitide.llm.units import PIECES, UnitCache
 from lexitide.session import table_path
 
-# How texts are cut into pieces, each of which is encoded by itself.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 CACHED = 150_000  # entries of each cache in a task
 SHORT_PIECE = 64  # bytes; longer pieces are rare and don't share their prefixes
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+# How byte-level BPE vocabularies cut texts into pieces, each of which is encoded by itself.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _SPACE_IN_GAP = re.compile(r"\s (?!\S)")
 
 
@@ -21,16 +24,20 @@ def word_units(text: str) -> list[str]:
 
 
 class UnitCache(dict):
-    """Maps a unit to what ``encode`` makes of it, for ``limit`` units at a time."""
+    """Maps a unit to what ``encode`` makes of it. Holds the last ``limit`` to ``2 * limit`` units."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 150_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 75_000):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.older = encode, limit, {}
 
     def __missing__(self, unit: str) -> bytes:
+        made = self.older.get(unit)
+        if made is None:
+            made = self.encode(unit)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        made = self[unit] = self.encode(unit)
+        self[unit] = made
         return made
 
     def text(self, text: str) -> bytes:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitide.llm.units import UnitCache
+from lexitide.llm.units import PIECES, UnitCache
 from lexitide.session import new_run_dir, table_path
 
 SHARD_TOKENS = 1 << 22  # a shard is closed when it has so many; a document is never split
 STRIDE = 4096  # bits between two stored counts
+CACHED = 200_000  # units that a task keeps encoded, and up to as many older ones
 
 
 class WaveletMatrix:
@@ -125,23 +127,27 @@ class WaveletMatrix:
 
 def unit_encoder(tokenizer_json: str, bytes_of: np.dtype) -> UnitCache:
     """Encode units with a byte-level BPE of the tokenizers library, given as JSON text."""
+    import regex
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    model = Tokenizer.from_str(tokenizer_json).model  # without special tokens: their names in a text are ordinary text
     # Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [b for b in range(256) if b not in printable]
-    letters = {b: 0x100 + i for i, b in enumerate(others)}
+    letters = {b: chr(0x100 + i) for i, b in enumerate(others)}
 
-    def encode(unit: str) -> bytes:
-        if unit.lstrip(" ").isalpha():  # one word is one piece, which needs no further split
-            ids = [t.id for t in tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(letters))]
-        else:
-            ids = tokenizer.encode(unit, add_special_tokens=False).ids
-        return np.array(ids, bytes_of).tobytes()
+    space, pieces = letters[ord(" ")], regex.compile(PIECES)
 
-    return UnitCache(encode)
+    def encode(unit: str) -> bytes:
+        parts = [unit] if unit.lstrip(" ").isalpha() else pieces.findall(unit)
+        if len(parts) != 1:
+            return b"".join(map(known.__getitem__, parts))
+        plain = unit.isascii() and unit.isprintable()
+        written = unit.replace(" ", space) if plain else unit.encode().decode("latin-1").translate(letters)
+        return array(bytes_of.char, [t.id for t in model.tokenize(written)]).tobytes()
+
+    known = UnitCache(encode, CACHED)
+    return known
 
 
 SHARD_SCHEMA = (
