@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -137,6 +138,13 @@ class PrefixBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def worker_codec(rank_lines: bytes) -> tuple[PrefixBpe, UnitCache]:
+    """The vocabulary and its text encoder, which a Python worker keeps for its next tasks."""
+    vocabulary = PrefixBpe(read_ranks(rank_lines))
+    return vocabulary, vocabulary.text_encoder()
+
+
 def bpe_functions(spark: SparkSession, rank_lines: bytes) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions that encode text to ids (binary, 4 bytes an id) and decode these to bytes.
 
@@ -146,13 +154,13 @@ def bpe_functions(spark: SparkSession, rank_lines: bytes) -> tuple[Callable[[Col
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PrefixBpe(read_ranks(shared.value)).text_encoder()
+        _, encoder = worker_codec(shared.value)
         for batch in texts:
             yield pd.Series([encoder.text(t or "") for t in batch], dtype=object)
 
     @F.pandas_udf("binary")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = PrefixBpe(read_ranks(shared.value))
+        vocabulary, _ = worker_codec(shared.value)
         for batch in ids:
             yield pd.Series([vocabulary.decode(i or b"") for i in batch], dtype=object)
 
