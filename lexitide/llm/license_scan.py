@@ -1,8 +1,9 @@
-"""Find license phrases, and text blocks that contain most of a license notice.
+"""Find license phrases, and passages that contain most of a license notice.
 
-The second part is an exact set-similarity join. A block that has a share of a
+The second part is an exact set-similarity join. A passage that has a share of a
 notice's words must have one of the notice's rarest words, so only blocks with
-such a word are compared.
+such a word are compared. Blocks are overlapping runs of words, so line breaks
+don't matter.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ NOTICES = [
 ]
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-CONTAINMENT = 0.8  # share of a notice's distinct words that a block must have
+CONTAINMENT = 0.8  # share of a notice's distinct words that a passage must have
 
 
 def spaced_words(text: Column) -> Column:
@@ -60,20 +61,38 @@ def phrase_places(spaced: Column, phrase: str) -> Column:
     return F.when(spaced.contains(f" {phrase} "), place)
 
 
-def ordered_notices(rows: DataFrame, text: Column, notices: list[tuple[str, str]]) -> tuple[list[str], list[tuple[str, list[str]]]]:
-    """The notices' vocabulary and each notice's words, rarest in the corpus first.
+def word_blocks(spaced: Column, rare: list[str], span: int) -> Column:
+    """Runs of ``2 * span`` words that have a rare one. They start every ``span`` words, so one holds any passage of ``span`` words."""
+    block = lambda words, start: F.slice(words, start, 2 * span)
+    wanted = F.array(*map(F.lit, rare))
+
+    def blocks(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - span), F.lit(span))
+        return F.transform(F.filter(starts, lambda i: F.arrays_overlap(wanted, block(words, i))), lambda i: block(words, i))
+
+    return F.flatten(F.transform(F.array(F.split(spaced, " ")), blocks))  # an array of one, so that the text is split only once
+
+
+def ordered_notices(
+    rows: DataFrame, text: Column, notices: list[tuple[str, str]], containment: float
+) -> tuple[list[str], list[tuple[str, list[str], int]]]:
+    """The notices' vocabulary and each notice's words, rarest in the corpus first, with the length of its passages.
+
+    A passage may be longer than the notice by as much as the notice may be incomplete.
 
     All occurrences of a word count. The driver gets the vocabulary's counts only,
     which are as few as the notices' words.
     """
     spark = rows.sparkSession
     table = spark.createDataFrame([(i, words) for i, (_, words) in enumerate(notices)], "i int, words string")
-    words = {r["i"]: sorted(set(r["w"].split())) for r in table.select("i", spaced_words(F.col("words")).alias("w")).collect()}
+    words = {r["i"]: r["w"].split() for r in table.select("i", spaced_words(F.col("words")).alias("w")).collect()}
     vocabulary = sorted({w for own in words.values() for w in own})
     every = rows.select(F.explode_outer(F.split(spaced_words(text), " ")).alias("w"))
     counts = {r["w"]: r["count"] for r in every.where(F.col("w").isin(vocabulary)).groupBy("w").count().collect()}
     rarity = lambda w: (counts.get(w, 0), w)
-    return sorted(vocabulary, key=rarity), [(label, sorted(words[i], key=rarity)) for i, (label, _) in enumerate(notices)]
+    return sorted(vocabulary, key=rarity), [
+        (label, sorted(set(words[i]), key=rarity), math.ceil(len(words[i]) / containment)) for i, (label, _) in enumerate(notices)
+    ]
 
 
 def prefix_words(words: list[str], containment: float) -> tuple[list[str], int]:
@@ -85,30 +104,36 @@ def prefix_words(words: list[str], containment: float) -> tuple[list[str], int]:
     return words[: len(words) - needed + 1], needed
 
 
-def matching_blocks(blocks: DataFrame, notices: list[tuple[str, list[str]]], containment: float) -> DataFrame:
-    """Join ``blocks`` (``_row, words``) with the notices they contain. Returns ``_row, label, score``.
+def matching_blocks(
+    blocks: DataFrame, vocabulary: list[str], notices: list[tuple[str, list[str], int]], containment: float
+) -> DataFrame:
+    """Join ``blocks`` (``_row, block``) with the notices they contain. Returns ``_row, label, score``.
 
-    ``words`` are a block's words out of the notices' vocabulary, in the same
-    order as each notice's: rarest first. A notice is looked up by its rarest
-    words only. Blocks with fewer words than it needs fall away, and so do those
-    where too few words are left after the common one.
+    A block's words out of the notices' vocabulary are put in the same order as
+    each notice's: rarest first. A notice is looked up by its rarest words only,
+    and a pair is taken at the first word that both have. Of a block with enough
+    of the notice's words, every passage of the notice's length is compared.
     """
     prefixes = []
-    for label, words in notices:
+    for label, words, span in notices:
         prefix, needed = prefix_words(words, containment)
-        prefixes += [(w, i, label, words, needed) for i, w in enumerate(prefix)]
+        prefixes += [(w, label, words, needed, span) for w in prefix]
     table = blocks.sparkSession.createDataFrame(
-        prefixes, "word string, place int, label string, notice array<string>, needed int"
+        prefixes, "word string, label string, notice array<string>, needed int, span int"
     )
-    rest = F.least(F.size("notice") - F.col("place"), F.size("words") - F.col("at"))
-    common = F.size(F.array_intersect("notice", "words"))
+    known = F.array_intersect(F.array(*map(F.lit, vocabulary)), "block")
+    common = F.array_intersect("notice", "words")
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("block") - F.col("span") + 1))
+    passages = F.transform(starts, lambda i: F.size(F.array_intersect("notice", F.slice("block", i, F.col("span")))))
     return (
-        blocks.select("_row", "words", F.posexplode("words").alias("at", "word"))
+        blocks.select("_row", "block", F.explode(F.array(known)).alias("words"))
+        .select("_row", "block", "words", F.explode("words").alias("word"))
         .join(F.broadcast(table), "word")  # as many rows as the notices have words, at most
-        .where((F.size("words") >= F.col("needed")) & (rest >= F.col("needed")))
-        .where(common >= F.col("needed"))
+        .where((F.size(common) >= F.col("needed")) & (F.element_at(common, 1) == F.col("word")))
+        .select("_row", "label", "notice", "needed", F.explode(F.array(F.array_max(passages))).alias("most"))
+        .where("most >= needed")
         .groupBy("_row", "label")
-        .agg(F.max(common / F.size("notice")).alias("score"))
+        .agg(F.max(F.col("most") / F.size("notice")).alias("score"))
     )
 
 
@@ -124,16 +149,13 @@ def scan_licenses(
     Returns ``key, n_words, n_base, first_word, last_word`` (places of the
     phrases), ``base_labels`` (of the phrases), ``labels`` (of notices too) and
     ``score``: 1 with a phrase, else the largest share of a notice found, else 0.
-    A block is a line. Null texts count as empty; repeated rows are scanned one by one.
+    Notices may be wrapped over lines. Null texts count as empty; repeated rows are scanned one by one.
     """
-    vocabulary, ordered = ordered_notices(rows, text, notices)
-    prefixes = [prefix_words(words, containment) for _, words in ordered]
-    least = min(needed for _, needed in prefixes)
-    rare = "|".join(sorted({w for words, _ in prefixes for w in words}))
-    known = F.array(*map(F.lit, vocabulary))
-    lines = F.transform(F.split(F.coalesce("_text", F.lit("")), "\n"), lambda line: F.array_intersect(known, F.split(spaced_words(line), " ")))
+    vocabulary, ordered = ordered_notices(rows, text, notices, containment)
+    rare = sorted({w for _, words, _ in ordered for w in prefix_words(words, containment)[0]})
     places = F.array(*(F.struct(F.lit(label).alias("label"), phrase_places(F.col("_w"), p).alias("at")) for p, label in PHRASES.items()))
-    blocks = F.when(F.col("_w").rlike(f" ({rare}) "), F.filter(lines, lambda words: F.size(words) >= least))
+    span = max(span for *_, span in ordered)
+    blocks = F.when(F.col("_w").rlike(f" ({'|'.join(rare)}) "), word_blocks(F.col("_w"), rare, span))
     scanned = stash(
         rows.select(F.monotonically_increasing_id().alias("_row"), F.col(key), text.alias("_text"))
         .select("*", F.explode(F.array(spaced_words(F.col("_text")))).alias("_w"))  # so that it is made only once
@@ -142,9 +164,9 @@ def scan_licenses(
         .select("_row", key, F.greatest(F.lit(0), _spaces(F.col("_w")) - 1).cast("long").alias("n_words"), "found", "blocks"),
         "license-places",
     )
-    blocks = scanned.select("_row", F.explode("blocks").alias("words"))
+    blocks = scanned.select("_row", F.explode("blocks").alias("block"))
     matched = (
-        matching_blocks(blocks, ordered, containment)
+        matching_blocks(blocks, vocabulary, ordered, containment)
         .groupBy("_row")
         .agg(F.collect_set("label").alias("more"), F.max("score").alias("share"))
     )
