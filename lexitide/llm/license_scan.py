@@ -22,17 +22,17 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices as they stand in files and below texts.
+# Label, the words in a row that tell the notice from those of other licenses, and the notice as it stands in files and below texts.
 NOTICES = [
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("mit", "Released under the MIT License."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by", "Licensed under CC BY-NC 4.0."),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("gpl", "gnu general public", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("gpl", "gnu general public", "This work is licensed under the GNU General Public License, version 3."),
+    ("apache", "apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
+    ("apache", "apache", "Licensed under the Apache License, Version 2.0."),
+    ("mit", "this software", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "mit", "Released under the MIT License."),
+    ("cc-by", "creative commons attribution", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by", "cc by", "Licensed under CC BY-NC 4.0."),
+    ("bsd", "", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
 ]
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -74,9 +74,9 @@ def word_blocks(spaced: Column, rare: list[str], span: int) -> Column:
 
 
 def ordered_notices(
-    rows: DataFrame, text: Column, notices: list[tuple[str, str]], containment: float
-) -> tuple[list[str], list[tuple[str, list[str], int]]]:
-    """The notices' vocabulary and each notice's words, rarest in the corpus first, with the length of its passages.
+    rows: DataFrame, text: Column, notices: list[tuple[str, str, str]], containment: float
+) -> tuple[list[str], list[tuple[str, str, list[str], int]]]:
+    """The notices' vocabulary and each notice's label, name and words, rarest in the corpus first, with the length of its passages.
 
     A passage may be longer than the notice by as much as the notice may be incomplete.
 
@@ -84,14 +84,15 @@ def ordered_notices(
     which are as few as the notices' words.
     """
     spark = rows.sparkSession
-    table = spark.createDataFrame([(i, words) for i, (_, words) in enumerate(notices)], "i int, words string")
+    table = spark.createDataFrame([(i, words) for i, (*_, words) in enumerate(notices)], "i int, words string")
     words = {r["i"]: r["w"].split() for r in table.select("i", spaced_words(F.col("words")).alias("w")).collect()}
     vocabulary = sorted({w for own in words.values() for w in own})
     every = rows.select(F.explode_outer(F.split(spaced_words(text), " ")).alias("w"))
     counts = {r["w"]: r["count"] for r in every.where(F.col("w").isin(vocabulary)).groupBy("w").count().collect()}
     rarity = lambda w: (counts.get(w, 0), w)
     return sorted(vocabulary, key=rarity), [
-        (label, sorted(set(words[i]), key=rarity), math.ceil(len(words[i]) / containment)) for i, (label, _) in enumerate(notices)
+        (label, name, sorted(set(words[i]), key=rarity), math.ceil(len(words[i]) / containment))
+        for i, (label, name, _) in enumerate(notices)
     ]
 
 
@@ -105,32 +106,35 @@ def prefix_words(words: list[str], containment: float) -> tuple[list[str], int]:
 
 
 def matching_blocks(
-    blocks: DataFrame, vocabulary: list[str], notices: list[tuple[str, list[str], int]], containment: float
+    blocks: DataFrame, vocabulary: list[str], notices: list[tuple[str, str, list[str], int]], containment: float
 ) -> DataFrame:
     """Join ``blocks`` (``_row, block``) with the notices they contain. Returns ``_row, label, score``.
 
     A block's words out of the notices' vocabulary are put in the same order as
     each notice's: rarest first. A notice is looked up by its rarest words only,
     and a pair is taken at the first word that both have. Of a block with enough
-    of the notice's words, every passage of the notice's length is compared.
+    of the notice's words, every passage of the notice's length is compared. It
+    must have the notice's name too, for short notices differ in little else.
     """
     prefixes = []
-    for label, words, span in notices:
+    for label, name, words, span in notices:
         prefix, needed = prefix_words(words, containment)
-        prefixes += [(w, label, words, needed, span) for w in prefix]
+        prefixes += [(w, label, f" {name} " if name else "", words, needed, span) for w in prefix]
     table = blocks.sparkSession.createDataFrame(
-        prefixes, "word string, label string, notice array<string>, needed int, span int"
+        prefixes, "word string, label string, name string, notice array<string>, needed int, span int"
     )
     known = F.array_intersect(F.array(*map(F.lit, vocabulary)), "block")
     common = F.array_intersect("notice", "words")
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("block") - F.col("span") + 1))
-    passages = F.transform(starts, lambda i: F.size(F.array_intersect("notice", F.slice("block", i, F.col("span")))))
+    passages = F.transform(starts, lambda i: F.slice("block", i, F.col("span")))
+    named = F.filter(passages, lambda words: F.contains(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), F.col("name")))
+    most = F.array_max(F.transform(named, lambda words: F.size(F.array_intersect("notice", words))))
     return (
         blocks.select("_row", "block", F.explode(F.array(known)).alias("words"))
         .select("_row", "block", "words", F.explode("words").alias("word"))
         .join(F.broadcast(table), "word")  # as many rows as the notices have words, at most
         .where((F.size(common) >= F.col("needed")) & (F.element_at(common, 1) == F.col("word")))
-        .select("_row", "label", "notice", "needed", F.explode(F.array(F.array_max(passages))).alias("most"))
+        .select("_row", "label", "notice", "needed", F.explode(F.array(most)).alias("most"))
         .where("most >= needed")
         .groupBy("_row", "label")
         .agg(F.max(F.col("most") / F.size("notice")).alias("score"))
@@ -141,7 +145,7 @@ def scan_licenses(
     rows: DataFrame,
     key: str,
     text: Column,
-    notices: list[tuple[str, str]] = NOTICES,
+    notices: list[tuple[str, str, str]] = NOTICES,
     containment: float = CONTAINMENT,
 ) -> DataFrame:
     """License labels of every text.
@@ -152,7 +156,7 @@ def scan_licenses(
     Notices may be wrapped over lines. Null texts count as empty; repeated rows are scanned one by one.
     """
     vocabulary, ordered = ordered_notices(rows, text, notices, containment)
-    rare = sorted({w for _, words, _ in ordered for w in prefix_words(words, containment)[0]})
+    rare = sorted({w for _, _, words, _ in ordered for w in prefix_words(words, containment)[0]})
     places = F.array(*(F.struct(F.lit(label).alias("label"), phrase_places(F.col("_w"), p).alias("at")) for p, label in PHRASES.items()))
     span = max(span for *_, span in ordered)
     blocks = F.when(F.col("_w").rlike(f" ({'|'.join(rare)}) "), word_blocks(F.col("_w"), rare, span))
