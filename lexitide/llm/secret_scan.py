@@ -46,7 +46,7 @@ def secret_places(rows: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     """One row for each match in a text, and one without ``kind`` for a text that has none.
 
     Returns ``_row`` (a number for the row given), ``keep, kind`` (its place in
-    ``KINDS``), ``start, end`` (code points, of the match) and ``hash, size`` (of the secret).
+    ``KINDS``), ``start, end`` (code points, of the match) and ``hash`` (of the secret).
     """
     full = F.coalesce(text, F.lit(""))
     patterns = [*PATTERNS, OPAQUE]
@@ -67,7 +67,6 @@ def secret_places(rows: DataFrame, text: Column, keep: list[str]) -> DataFrame:
         (end - F.col("length")).alias("start"),
         end.alias("end"),
         F.when(kept, F.sha2("secret", 256)).alias("hash"),
-        F.char_length("secret").alias("size"),
     )
 
 
@@ -91,8 +90,8 @@ def _joined(spans: Column) -> Column:
 def scan_secrets(rows: DataFrame, key: str, text: Column, owner: str) -> DataFrame:
     """Secrets of every text: ``key, n_assign, n_access, n_hex, base_sha256, spans, n_live``.
 
-    The first three patterns always count. ``live`` spans are added for secrets
-    of 20 characters or more that fewer than ``WIDELY_COPIED`` owners have.
+    The first three patterns always count. ``live`` spans are added for all
+    secrets, short passwords too, that fewer than ``WIDELY_COPIED`` owners have.
     ``spans`` lists ``kind:start:end`` by start, and ``base_sha256`` digests that
     list without the live ones. A null text counts as empty; repeated rows are
     scanned one by one and don't add owners.
@@ -101,7 +100,7 @@ def scan_secrets(rows: DataFrame, key: str, text: Column, owner: str) -> DataFra
     # texts without a secret have no hash; joined, they would all meet in one task
     owned = places.join(ownership(places, owner), "hash").unionByName(places.where("hash is null"), allowMissingColumns=True)
     base = F.col("kind") < len(PATTERNS)
-    live = (F.col("owners") < WIDELY_COPIED) & (F.col("size") >= OPAQUE[3])
+    live = F.col("owners") < WIDELY_COPIED
     span = lambda kind: F.struct("start", kind.alias("kind"), "end")
     grouped = owned.groupBy("_row", key).agg(
         *(F.count_if(F.col("kind") == i).alias(f"n_{kind}") for i, (kind, *_) in enumerate(PATTERNS)),
