@@ -13,27 +13,35 @@ from lexitide.llm import content_sort, mixing, ngram_join, prefix_bpe, quality_l
 from lexitide.session import stash, table_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_number``: the id, or a large number made of the text, so that documents without an id are told apart."""
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    return docs.withColumn("_number", F.coalesce("doc_id", by_text))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the current quality policy."""
     return quality_ledger.accepted(docs, F.col("text"), "prose-1")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, the one with the smallest id. Documents without an id leave here."""
+    """Keep one document of each text, the one with the smallest id; one without an id only if no other has the text."""
     return content_sort.without_copies(docs, "doc_id", F.col("text"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its 5-word shingles."""
-    links = ngram_join.linked_texts(docs, "doc_id", "text", words=5, percent=80)
-    return docs.join(links.where("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each group that shares 80 percent of its 5-word shingles, one with an id if there is any."""
+    numbered = _numbered(docs)
+    links = ngram_join.linked_texts(numbered, "_number", "text", words=5, percent=80)
+    kept = links.where("component_id = _number").select("_number").distinct()
+    return numbered.join(kept, "_number", "left_semi").select(*(f"`{c}`" for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring document forms, languages and sources to their weights; no document is used twice."""
     levels = {"domain": mixing.document_form(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
     tokens = mixing.estimated_tokens(F.col("text"))
-    mixed = mixing.mix(docs, "doc_id", levels, tokens, mixing.DOCUMENT_WEIGHTS, budget_share=0.9, max_epochs=1, seed=17)
+    mixed = mixing.mix(_numbered(docs), "_number", levels, tokens, mixing.DOCUMENT_WEIGHTS, budget_share=0.9, max_epochs=1, seed=17)
     return mixed.select(*(f"`{c}`" for c in docs.columns))
 
 

@@ -113,12 +113,12 @@ def content_groups(rows: DataFrame, key: str, text: Column, keep: str = "smalles
 
 
 def without_copies(rows: DataFrame, key: str, text: Column, keep: str = "smallest") -> DataFrame:
-    """The rows of ``rows`` that stay: one for each text, with all their columns. ``key`` must not be null."""
+    """The rows of ``rows`` that stay: one for each text, with all their columns."""
     kept = content_groups(rows, key, text, keep).where("kept").select(F.col(key).alias("_key"), F.col("text_sha256").alias("_digest"))
     digest = F.sha2(F.coalesce(text, F.lit("")), 256)
     matched = rows.withColumn("_own", digest)
     return (
-        matched.join(kept, (matched[key] == kept["_key"]) & (matched["_own"] == kept["_digest"]))
+        matched.join(kept, matched[key].eqNullSafe(kept["_key"]) & (matched["_own"] == kept["_digest"]))
         .dropDuplicates(["_key", "_digest"])
         .drop("_own", "_key", "_digest")
     )
