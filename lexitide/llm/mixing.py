@@ -99,9 +99,10 @@ def mix(
     """Choose rows until every leaf of the tree has its budget; add ``epoch`` and ``mix_tokens``.
 
     The whole budget is ``budget_share`` of all tokens. A leaf gives all its rows
-    for each whole epoch that its budget holds. For the rest it gives the longest
-    prefix, within budget, of its rows in an order drawn from ``seed``, the epoch
-    and ``key``. So a larger budget only adds rows. Each leaf's prefix is kept as
+    for each whole epoch that its budget holds. For the rest it gives the prefix
+    that comes closest to it, of its rows in an order drawn from ``seed``, the epoch
+    and ``key``. So a larger budget only adds rows, and a leaf misses its budget by
+    half a row at most. Each leaf's prefix is kept as
     its last draw, and the rows themselves are never shuffled.
 
     Null level values form a branch named ``unknown``. Rows without tokens cost
@@ -133,7 +134,7 @@ def mix(
     )
     last = (
         running_total(drawn, "_leaf", ["_draw"], "_tokens", "_before")
-        .where(F.col("_before") + F.col("_tokens") <= F.col("_left"))
+        .where(F.col("_before") + F.col("_tokens") / 2 <= F.col("_left"))  # the row that crosses the budget too, if that is closer
         .groupBy("_leaf")
         .agg(F.max("_draw").alias("_last"))
     )
