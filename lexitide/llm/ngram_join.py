@@ -420,7 +420,9 @@ def linked_texts(rows: DataFrame, key: str, text: str, words: int = 5, percent:
             )
             tested = fresh if tested is None else tested.union(fresh)
         elif not more:
-            break
+            if tested is not None or blocks.where("chunks > 1").isEmpty():
+                break
+            tested = pairs.select("a", "b").where("a is not null")  # none, but now the chunks must meet
         most *= 64
     members = classes.select("digest", "node", "first").join(nodes.select("node", "root"), "node")
     smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
