@@ -8,24 +8,27 @@ de-duplication instead of piling its postings onto one task.
 
 Plan shape:
 
-1. ``distinct_sets`` keeps the messages with words and groups them by their
-   word set and its 128-bit hash (hash aggregation, partial aggregation
-   first), then spreads the sets over ``fanout_partitions`` partitions by the
-   set key.  The explicit count
-   matters: the sets are small, and adaptive execution would otherwise pack
-   them into one partition just before each set multiplies into thousands
-   of postings.
-2. ``set_scores`` explodes the words and joins the postings.  When the model
-   is small enough to broadcast (its posting count is checked), the join keeps
-   the set partitioning, so the aggregation by ``(set, topic)``, the ranking
-   window and the label aggregation run with no further shuffle.  A larger
-   model is joined by a shuffle on the word (AQE splits hot words) and the
-   join output is repartitioned once by the set key.  Topics travel as
-   integer ids; names are attached to the small results only.
+1. ``distinct_sets`` keeps the messages with words, groups them by their word
+   set and its 128-bit hash, counts the records of each, and measures how many
+   postings the sets meet (their fan-out).
+2. ``set_scores`` pairs the words with their postings and sums by topic.
+
+   * A small model (its posting count is checked) is broadcast.  The sets are
+     spread by their key over as many partitions as the fan-out needs, and the
+     aggregation, the ranking and the label choice run with no further shuffle.
+   * A large model is cut into groups of topics and the sets into groups of
+     sets (``_in_blocks``).  Each pair of groups meets in one place, where its
+     scores are summed and its best candidates chosen; only these are shuffled
+     again.  A common word is spread over all pairs of groups, so no task
+     holds all its postings or all the sets that have it.
+
+   Topics travel as integer ids; names are attached to the small results only.
 3. ``rank_sets`` numbers each set's candidates by score, descending, with
    scores equal to ``precision`` decimals tied, then by topic name.
 4. ``label_sets`` picks, among ranks 1 to ``top_k``, the best-ranked topic
    whose total is above ``min_total``.  Ranking comes before the gate.
+5. ``join_back`` attaches the results to the records.  The records of a set
+   that makes too many rows for one task are dealt out over several.
 
 Statuses: ``invalid`` (not a JSON object), ``no_tokens`` (empty word set),
 ``no_candidates`` (no word has a posting), ``matched`` and
@@ -34,11 +37,15 @@ Statuses: ``invalid`` (not a JSON object), ``no_tokens`` (empty word set),
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitide.operators import training
 from lexitide.plans.model import TopicModel
+from lexitide.session import stash
 
 SET_KEY = ["set_h1", "set_h2"]
 
@@ -65,38 +72,65 @@ def scorable(messages: DataFrame) -> Column:
 FANOUT_ROWS_PER_PARTITION = 500_000
 MAX_FANOUT_PARTITIONS = 200_000
 
-
 # Sets examined to estimate the fan-out; below this many, all of them.
 FANOUT_SAMPLE_SETS = 200_000
 
+# Result rows that the records of one word set may make in one task.
+JOIN_BACK_ROWS = 2_000_000
+
+# The group of word sets and the group of topics that meet in one place.
+BLOCK = ["set_group", "topic_group"]
+
+
+@dataclass(frozen=True)
+class WordSets:
+    """Distinct word sets of some messages, with the numbers that size their scoring.
+
+    ``rows`` has the set key, ``words`` and ``n_records``, the messages with that set.
+    ``fanout`` is the number of postings that all sets meet together.
+    """
+
+    rows: DataFrame
+    n_sets: int
+    n_words: int
+    most_records: int
+    fanout: int
+
+    @property
+    def partitions(self) -> int:
+        """Tasks that the fan-out needs."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(max(cores, -(-self.fanout // FANOUT_ROWS_PER_PARTITION)), MAX_FANOUT_PARTITIONS)
+
+    def words(self) -> DataFrame:
+        """``set key, word``, spread by set key.
+
+        The explicit number of partitions matters: the sets are small, and adaptive
+        execution would otherwise pack them into one partition just before each set
+        multiplies into thousands of postings.
+        """
+        return self.rows.repartition(self.partitions, *SET_KEY).select(*SET_KEY, F.explode("words").alias("word"))
 
-def fanout_partitions(sets: DataFrame, model: TopicModel) -> int:
-    """Partitions for the scoring fan-out, from its measured size.
 
-    The fan-out of a set is the sum of ``df`` over its words.  It is measured
-    by joining the words of the sets, or of a uniform sample of at most
-    ``FANOUT_SAMPLE_SETS`` sets scaled back up, to ``word_df`` (one row per
+def measured_fanout(sets: DataFrame, n_sets: int, model: TopicModel) -> int:
+    """Postings that the sets meet: the sum of ``df`` over their words.
+
+    It is measured by joining the words of the sets, or of a uniform sample of
+    about ``FANOUT_SAMPLE_SETS`` sets scaled back up, to ``word_df`` (one row per
     word, no topic fan-out), which is cheap next to the scoring itself.
     """
-    spark = sets.sparkSession
-    n_sets = sets.count()
     fraction = min(1.0, FANOUT_SAMPLE_SETS / max(n_sets, 1))
     sample = sets if fraction >= 1.0 else sets.sample(False, fraction, seed=17)
     words = sample.select(F.explode("words").alias("word"))
-    fan = (words.join(model.word_df, "word").agg(F.sum("df")).first()[0] or 0) / fraction
-    cores = spark.sparkContext.defaultParallelism
-    wanted = -(-int(fan) // FANOUT_ROWS_PER_PARTITION)
-    return int(min(max(cores, wanted), MAX_FANOUT_PARTITIONS))
-
-
-def distinct_sets(messages: DataFrame, model: TopicModel) -> DataFrame:
-    """``set_h1, set_h2, words``: each distinct non-empty word set of valid messages once."""
-    sets = (
-        messages.where(F.col("valid") & (F.size("words") > 0))
-        .select(*set_key_columns(), "words")
-        .distinct()
-    )
-    return sets.repartition(fanout_partitions(sets, model), *SET_KEY)
+    return int((words.join(model.word_df, "word").agg(F.sum("df")).first()[0] or 0) / fraction)
+
+
+def distinct_sets(messages: DataFrame, model: TopicModel) -> WordSets:
+    """Each distinct non-empty word set of valid messages once, written once."""
+    found = messages.where(scorable(messages)).select(*set_key_columns(), "words")
+    rows = stash(found.groupBy(*SET_KEY, "words").agg(F.count("*").alias("n_records")), "word-sets")
+    n_sets, n_words, most = rows.agg(F.count("*"), F.sum(F.size("words")), F.max("n_records")).first()
+    return WordSets(rows, n_sets, n_words or 0, most or 0, measured_fanout(rows, n_sets, model))
 
 
 def _weighted_postings(model: TopicModel, weighting: str) -> DataFrame:
@@ -113,28 +147,93 @@ def _small(model: TopicModel) -> bool:
     return model.n_postings <= MAX_BROADCAST_POSTINGS
 
 
-def _join_postings(words: DataFrame, post: DataFrame, model: TopicModel, how: str) -> DataFrame:
-    if _small(model):
-        return words.join(F.broadcast(post), "word", how)
-    return words.join(post, "word", how).repartition(words.rdd.getNumPartitions(), *SET_KEY)
+def block_counts(sets: WordSets, n_postings: int, n_topics: int) -> tuple[int, int]:
+    """Groups of word sets and groups of topics for a large model.
+
+    Together they make as many blocks as the fan-out needs tasks.  Every word of a
+    set is copied to all groups of topics and every posting to all groups of sets;
+    this choice makes the fewest copies.
+    """
+    blocks, ratio = sets.partitions, max(n_postings, 1) / max(sets.n_words, 1)
+    topic_groups = min(max(1, round(math.sqrt(blocks * ratio))), max(n_topics, 1), blocks)
+    return -(-blocks // topic_groups), topic_groups
+
+
+def _in_blocks(sets: WordSets, post: DataFrame, n_postings: int, n_topics: int) -> DataFrame:
+    """``BLOCK, set key, word`` and the columns of ``post`` for every posting of every word of each set.
+
+    Words and postings are dealt out by block and meet there in one grouping by
+    word.  A group holds at most the sets of one group of sets and the topics of one
+    group of topics.  The result stays partitioned by ``BLOCK``.
+    """
+    set_groups, topic_groups = block_counts(sets, n_postings, n_topics)
+    columns = [c for c in post.columns if c != "word"]
+    words = sets.rows.select(*SET_KEY, F.explode("words").alias("word"))
+    used = post.join(words.select("word").distinct(), "word", "left_semi")
+    left = words.select(
+        F.pmod("set_h1", F.lit(set_groups)).cast("int").alias("set_group"),
+        F.explode(F.sequence(F.lit(0), F.lit(topic_groups - 1))).alias("topic_group"),
+        "word",
+        F.struct(*SET_KEY).alias("word_set"),
+    )
+    right = used.select(
+        F.explode(F.sequence(F.lit(0), F.lit(set_groups - 1))).alias("set_group"),
+        F.pmod("topic_id", F.lit(topic_groups)).cast("int").alias("topic_group"),
+        "word",
+        F.struct(*columns).alias("posting"),
+    )
+    return (
+        left.unionByName(right, allowMissingColumns=True)
+        .repartition(sets.partitions, *BLOCK)
+        .groupBy(*BLOCK, "word")
+        .agg(F.collect_list("word_set").alias("word_sets"), F.collect_list("posting").alias("postings"))
+        .select(*BLOCK, "word", F.explode("word_sets").alias("word_set"), "postings")
+        .select(*BLOCK, "word", "word_set", F.explode("postings").alias("posting"))
+        .select(*BLOCK, "word_set.*", "word", "posting.*")
+    )
 
 
-def set_postings(sets: DataFrame, model: TopicModel) -> DataFrame:
+def set_postings(sets: WordSets, model: TopicModel) -> DataFrame:
     """``set key, word, topic, tf, idf``: every posting of every word of each set."""
-    post = model.postings.select("word", "topic", "tf", "idf")
-    words = sets.select(*SET_KEY, F.explode("words").alias("word"))
-    return _join_postings(words, post, model, "inner")
+    if _small(model):
+        return sets.words().join(F.broadcast(model.postings.select("word", "topic", "tf", "idf")), "word")
+    post = model.postings.select("word", "topic_id", "topic", "tf", "idf")
+    return _in_blocks(sets, post, model.n_postings, model.n_topics).drop(*BLOCK, "topic_id")
 
 
-def set_scores(sets: DataFrame, model: TopicModel, weighting: str = "tfidf") -> DataFrame:
+def set_scores(
+    sets: WordSets, model: TopicModel, weighting: str = "tfidf", precision: int = 12, top_k: int | None = None
+) -> DataFrame:
     """``set key, topic_id, score`` per candidate topic.
 
     A set with no candidate keeps one row with a null ``topic_id``, so that no
-    set is lost and no join back is needed to report it.
+    set is lost and no join back is needed to report it; others may have such a
+    row too.  With ``top_k``, candidates that can't be among the best so many may
+    be left out.
     """
-    words = sets.select(*SET_KEY, F.explode("words").alias("word"))
-    joined = _join_postings(words, _weighted_postings(model, weighting), model, "left")
-    return joined.groupBy(*SET_KEY, "topic_id").agg(F.sum("weight").alias("score"))
+    post = _weighted_postings(model, weighting)
+    if _small(model):
+        joined = sets.words().join(F.broadcast(post), "word", "left")
+        return joined.groupBy(*SET_KEY, "topic_id").agg(F.sum("weight").alias("score"))
+    scores = (
+        _in_blocks(sets, post, model.n_postings, model.n_topics)
+        .groupBy(*BLOCK, *SET_KEY, "topic_id")
+        .agg(F.sum("weight").alias("score"))
+    )
+    if top_k is not None:
+        scores = rank_sets(scores, precision, top_k, BLOCK).drop("rank")
+    none = sets.rows.select(*SET_KEY, F.lit(None).cast("int").alias("topic_id"), F.lit(None).cast("double").alias("score"))
+    return scores.drop(*BLOCK).unionByName(none)
+
+
+def posting_counts(sets: WordSets, model: TopicModel) -> DataFrame:
+    """``set key, n_postings``: how many postings each set meets; sets that meet none are left out."""
+    if _small(model):
+        found = sets.words().join(F.broadcast(model.word_df), "word")
+        return found.groupBy(*SET_KEY).agg(F.sum("df").alias("n_postings"))
+    words = model.word_df.select("word", F.lit(0).alias("topic_id"), "df")
+    found = _in_blocks(sets, words, sets.n_words, 1)
+    return found.groupBy(*BLOCK, *SET_KEY).agg(F.sum("df").alias("n_postings")).drop(*BLOCK)
 
 
 def score_key(score: Column, precision: int) -> Column:
@@ -146,13 +245,14 @@ def score_key(score: Column, precision: int) -> Column:
     return F.floor(score * F.lit(10.0**precision) + F.lit(0.5))
 
 
-def rank_sets(scores: DataFrame, precision: int = 12, top_k: int | None = None) -> DataFrame:
+def rank_sets(scores: DataFrame, precision: int = 12, top_k: int | None = None, within: list[str] | None = None) -> DataFrame:
     """Add ``rank`` per set: score descending (ties at ``precision`` decimals), then topic.
 
     The null-topic row of a set without candidates comes last.  With
     ``top_k``, rows beyond it are dropped (the window is limited per group).
+    ``within`` names further columns that part a set's candidates.
     """
-    order = Window.partitionBy(*SET_KEY).orderBy(
+    order = Window.partitionBy(*(within or []), *SET_KEY).orderBy(
         F.col("topic_id").isNull(), score_key(F.col("score"), precision).desc(), F.col("topic_id").asc()
     )
     ranked = scores.withColumn("rank", F.row_number().over(order))
@@ -193,16 +293,35 @@ def label_sets(ranked: DataFrame, model: TopicModel, top_k: int = 10, min_total:
     )
 
 
-def join_back(messages: DataFrame, per_set: DataFrame, keep: list[str]) -> DataFrame:
-    """Attach per-set rows to every scorable message (inner join on the set key)."""
+def join_back(messages: DataFrame, sets: WordSets, per_set: DataFrame, keep: list[str], rows_per_set: float = 1) -> DataFrame:
+    """Attach per-set rows to every scorable message (inner join on the set key).
+
+    ``rows_per_set`` is about how many rows ``per_set`` has for one set.  A set whose
+    records would make more than ``JOIN_BACK_ROWS`` rows is heavy: its records are
+    dealt out over several parts, and each part gets the set's rows.  There is at most
+    one heavy set for every ``JOIN_BACK_ROWS`` result rows, so their table is small.
+    """
+    records = messages.where(scorable(messages)).select(*keep, *set_key_columns())
+    if sets.most_records * rows_per_set <= JOIN_BACK_ROWS:
+        return records.join(per_set, SET_KEY).drop(*SET_KEY)
+    parts = F.ceil(F.col("n_records") * F.lit(rows_per_set / JOIN_BACK_ROWS))
+    heavy = F.broadcast(sets.rows.select(*SET_KEY, parts.cast("long").alias("set_parts")).where("set_parts > 1"))
+    parts = F.coalesce("set_parts", F.lit(1))
+    dealt = records.withColumn("record_no", F.monotonically_increasing_id()).join(heavy, SET_KEY, "left")
+    copied = per_set.join(heavy, SET_KEY, "left").withColumn("set_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     return (
-        messages.where(scorable(messages))
-        .select(*keep, *set_key_columns())
-        .join(per_set, SET_KEY)
-        .drop(*SET_KEY)
+        dealt.withColumn("set_part", F.pmod("record_no", parts))
+        .drop("record_no", "set_parts")
+        .join(copied.drop("set_parts"), [*SET_KEY, "set_part"])
+        .drop(*SET_KEY, "set_part")
     )
 
 
+def _candidates_per_set(sets: WordSets) -> float:
+    """About how many result rows a set has when all its postings or candidates are kept."""
+    return max(1.0, sets.fanout / max(sets.n_sets, 1))
+
+
 def classify(
     messages: DataFrame,
     model: TopicModel,
@@ -211,6 +330,7 @@ def classify(
     min_total: float = 0,
     weighting: str = "tfidf",
     precision: int = 12,
+    count_postings: bool = False,
 ) -> DataFrame:
     """Exactly one outcome per input row: ``keep`` columns, ``topic, score, status``.
 
@@ -218,26 +338,33 @@ def classify(
     ``lexitide.functions.message_words``); it is read three times, so it
     should be materialized (``lexitide.plans.messages.materialize``).  Only
     matched rows have a topic and a score.  Rows are never de-duplicated:
-    repeated messages keep their rows.
+    repeated messages keep their rows.  ``count_postings`` adds ``n_postings``,
+    the number of (word, topic) pairs of the model that the row's words meet.
     """
     sets = distinct_sets(messages, model)
-    ranked = rank_sets(set_scores(sets, model, weighting), precision, top_k)
+    ranked = rank_sets(set_scores(sets, model, weighting, precision, top_k), precision, top_k)
     labels = label_sets(ranked, model, top_k, min_total)
-    scored = join_back(messages, labels, keep)
+    columns = ["topic", "score", "status"]
+    if count_postings:
+        labels = labels.join(posting_counts(sets, model), SET_KEY, "left").fillna(0, ["n_postings"])
+        columns.append("n_postings")
+    scored = join_back(messages, sets, labels, keep)
     rest = messages.where(~scorable(messages)).select(
         *keep,
         F.lit(None).cast("string").alias("topic"),
         F.lit(None).cast("double").alias("score"),
         F.when(~F.col("valid"), F.lit("invalid")).otherwise(F.lit("no_tokens")).alias("status"),
+        F.lit(0).cast("long").alias("n_postings"),
     )
-    return scored.select(*keep, "topic", "score", "status").unionByName(rest)
+    return scored.select(*keep, *columns).unionByName(rest.select(*keep, *columns))
 
 
 def best_topic(messages: DataFrame, model: TopicModel, keep: list[str], precision: int = 12) -> DataFrame:
     """Rank-1 topic and score per valid row with no size gate; nulls when no candidate."""
-    ranked = rank_sets(set_scores(distinct_sets(messages, model), model), precision, top_k=1)
+    sets = distinct_sets(messages, model)
+    ranked = rank_sets(set_scores(sets, model, "tfidf", precision, 1), precision, top_k=1)
     best = _with_totals(ranked, model).select(*SET_KEY, "topic", "score")
-    scored = join_back(messages, best, keep)
+    scored = join_back(messages, sets, best, keep)
     rest = messages.where(F.col("valid") & (F.size("words") == 0)).select(
         *keep, F.lit(None).cast("string").alias("topic"), F.lit(None).cast("double").alias("score")
     )
@@ -246,20 +373,23 @@ def best_topic(messages: DataFrame, model: TopicModel, keep: list[str], precisio
 
 def candidate_scores(messages: DataFrame, model: TopicModel, keep: list[str], weighting: str = "tfidf") -> DataFrame:
     """``keep, topic, score`` for every candidate topic of every valid row."""
-    scores = set_scores(distinct_sets(messages, model), model, weighting).where(F.col("topic_id").isNotNull())
+    sets = distinct_sets(messages, model)
+    scores = set_scores(sets, model, weighting).where(F.col("topic_id").isNotNull())
     named = _with_totals(scores, model).select(*SET_KEY, "topic", "score")
-    return join_back(messages, named, keep)
+    return join_back(messages, sets, named, keep, _candidates_per_set(sets))
 
 
 def top_candidates(messages: DataFrame, model: TopicModel, keep: list[str], top_k: int = 10, precision: int = 12) -> DataFrame:
     """``keep, rank, topic, score, total`` for ranks 1 to ``top_k``, before any gate."""
-    ranked = rank_sets(set_scores(distinct_sets(messages, model), model), precision, top_k)
+    sets = distinct_sets(messages, model)
+    ranked = rank_sets(set_scores(sets, model, "tfidf", precision, top_k), precision, top_k)
     ranked = _with_totals(ranked.where(F.col("topic_id").isNotNull()), model).select(
         *SET_KEY, F.col("rank").cast("int").alias("rank"), "topic", "score", "total"
     )
-    return join_back(messages, ranked, keep)
+    return join_back(messages, sets, ranked, keep, top_k)
 
 
 def message_postings(messages: DataFrame, model: TopicModel, keep: list[str]) -> DataFrame:
     """``keep, word, topic, tf, idf``: each word of each valid row paired with its postings."""
-    return join_back(messages, set_postings(distinct_sets(messages, model), model), keep)
+    sets = distinct_sets(messages, model)
+    return join_back(messages, sets, set_postings(sets, model), keep, _candidates_per_set(sets))

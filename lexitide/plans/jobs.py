@@ -4,6 +4,7 @@ Every function here takes ``(spark, tables_dir)`` and returns a DataFrame.
 ``tables_dir`` holds one Parquet table per name:
 
 * ``comments``      the labelled comment corpus (training data),
+* ``wide_comments`` a second corpus with tens of thousands of topics,
 * ``stop_words``    the stop-word list (column ``word``),
 * ``tweet_lines``   raw message files, one row per line,
 * ``message_log``   the records of the message topic,
@@ -283,6 +284,17 @@ def classify_stored_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return scoring.classify(rows, model, LOG_KEY, top_k=10, min_total=0)
 
 
+def topic_scale_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels against a model of very many topics, and the postings each record meets.
+
+    The model is fitted on ``wide_comments``, a corpus with tens of thousands of
+    topics.  Columns: ``shard, seq, topic, score, status, n_postings``.
+    """
+    stops = stop_words(spark, tables_dir)
+    model = TopicModel.fit(read_table(spark, tables_dir, "wide_comments"), stops)
+    return scoring.classify(log_message_rows(spark, tables_dir, stops), model, LOG_KEY, count_postings=True)
+
+
 def best_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-1 topic of every valid message, no size gate."""
     model, stops = fitted_model(spark, tables_dir)

@@ -35,7 +35,7 @@ from lexitide.functions.text import WORD_PATTERN
 from lexitide.operators import training
 from lexitide.operators.ranking import sequential_rank
 from lexitide.session import checkpoint_root, stash
-from lexitide.sources.corpus import corpus_project
+from lexitide.sources.corpus import training_texts
 from lexitide.sources.model_store import decode_index
 
 
@@ -65,7 +65,7 @@ class TopicModel:
     ) -> "TopicModel":
         """Fit on a comment table (``topic`` and ``text`` columns; null topics dropped)."""
         checkpoint_root(comments.sparkSession)
-        corpus = training.spread(corpus_project(comments, topic, text))
+        corpus = training.spread(training_texts(comments, topic, text))
         counts_all = stash(training.word_topic_counts_with_empty(corpus, stop_words, pattern), "model-counts")
         totals_all = training.topic_totals_from_counts(counts_all)
         ranked = sequential_rank(totals_all, [F.asc("topic")], "topic_id")

@@ -5,8 +5,8 @@ directly from the definitions (tokens, totals, tf, idf, scores, ranks, gate)
 rather than from the Spark code.  Tests run the Spark job and the statement
 over the same tables and compare the rows as multisets.
 
-Views expected: ``comments``, ``stop_words``, ``tweet_lines``,
-``message_log``, ``model_totals``, ``model_index``.
+Views expected: ``comments``, ``wide_comments``, ``stop_words``,
+``tweet_lines``, ``message_log``, ``model_totals``, ``model_index``.
 """
 
 from __future__ import annotations
@@ -233,6 +233,22 @@ CLASSIFY_MESSAGES_SQL = (
     + "SELECT shard, seq, topic, score, status FROM labels"
 )
 
+_WIDE_MODEL = FITTED_MODEL.replace("FROM comments c", "FROM wide_comments c")
+
+TOPIC_SCALE_CLASSIFY_SQL = _with(
+    _WIDE_MODEL,
+    LOG_MESSAGES,
+    _scored(TFIDF),
+    _labels("0"),
+    "word_df AS (SELECT word, count(*) AS df FROM counts GROUP BY word)",
+    """met AS (
+  SELECT shard, seq, CAST(sum(df) AS BIGINT) AS n_postings
+  FROM (SELECT shard, seq, unnest(words) AS word FROM msg_words WHERE valid) JOIN word_df USING (word)
+  GROUP BY shard, seq)""",
+) + """
+SELECT shard, seq, topic, score, status, coalesce(n_postings, 0) AS n_postings
+FROM labels LEFT JOIN met USING (shard, seq)"""
+
 CLASSIFY_TF_WEIGHTING_SQL = (
     _with(FITTED_MODEL, LOG_MESSAGES, _scored("p.tf"), _labels("0"))
     + "SELECT shard, seq, topic, score, status FROM labels"
@@ -386,6 +402,7 @@ ORACLE_SQL: dict[str, str] = {
     "classify_comments_holdout": CLASSIFY_COMMENTS_HOLDOUT_SQL,
     "classify_messages": CLASSIFY_MESSAGES_SQL,
     "classify_stored_model": CLASSIFY_STORED_MODEL_SQL,
+    "topic_scale_classify": TOPIC_SCALE_CLASSIFY_SQL,
     "message_postings": MESSAGE_POSTINGS_SQL,
     "tfidf_scores": TFIDF_SCORES_SQL,
     "tf_scores": TF_SCORES_SQL,

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +29,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_made = threading.local()  # the tables that each open ``temporary_tables`` block has to delete
+
 DROP_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -72,6 +77,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stash`` writes inside the block when the block ends.
+
+    For steps whose result is written elsewhere by then: nothing that outlives the
+    block may read these tables.  Blocks nest, and each thread has its own.
+    """
+    outer, own = getattr(_made, "paths", None), []
+    _made.paths = own
+    try:
+        yield
+    finally:
+        _made.paths = outer
+        for path in own:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def stash(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the checkpoint root and read it back.
 
@@ -82,6 +105,8 @@ def stash(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, job)
+    if getattr(_made, "paths", None) is not None:
+        _made.paths.append(path)
     before = spark.conf.get(DROP_SHUFFLED, "false")
     spark.conf.set(DROP_SHUFFLED, "true")
     try:

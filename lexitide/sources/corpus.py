@@ -51,6 +51,13 @@ def read_corpus_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def training_texts(comments: DataFrame, topic: str = "subreddit", text: str = "body") -> DataFrame:
+    """``topic, text`` of the rows that have a topic; a null text is empty."""
+    return comments.where(F.col(topic).isNotNull()).select(
+        F.col(topic).alias("topic"), F.coalesce(F.col(text), F.lit("")).alias("text")
+    )
+
+
 def corpus_project(comments: DataFrame, topic: str = "subreddit", text: str = "body") -> DataFrame:
     """Keep ``id, topic, text`` of the rows that have a topic.
 

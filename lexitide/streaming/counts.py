@@ -35,6 +35,7 @@ from pyspark.sql.utils import AnalysisException
 from lexitide.operators import ranking, scoring
 from lexitide.plans.messages import log_messages, record_messages
 from lexitide.plans.model import TopicModel
+from lexitide.session import temporary_tables
 
 log = logging.getLogger("lexitide.streaming")
 
@@ -120,6 +121,10 @@ class TopicCounter:
             raise RuntimeError(f"counts snapshot of batch {batch_id - 1} is missing") from err
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            self.count(batch, batch_id)
+
+    def count(self, batch: DataFrame, batch_id: int) -> None:
         spark, began = batch.sparkSession, time.monotonic()
         msgs, keep = self.messages(batch)
         msgs = msgs.persist()

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["comments", "stop_words", "tweet_lines", "message_log", "model_totals", "model_index"]
+TABLES = ["comments", "wide_comments", "stop_words", "tweet_lines", "message_log", "model_totals", "model_index"]
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:

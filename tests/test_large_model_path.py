@@ -1,4 +1,4 @@
-"""The shuffle-join path used when the model or the topic table is too big to broadcast."""
+"""Models and topic tables that are too big to broadcast, and word sets with very many records."""
 
 from __future__ import annotations
 
@@ -30,8 +30,42 @@ def no_broadcast(spark, monkeypatch):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", ["classify_messages", "classify_stored_model", "top_k_candidates", "zero_filled_counts"])
-def test_shuffle_join_path_gives_the_same_rows(spark, data_root, no_broadcast, name):
+LARGE = ["classify_messages", "topic_scale_classify", "top_k_candidates", "tfidf_scores", "message_postings", "best_topic"]
+
+
+def test_blocks_make_few_copies():
+    sets = scoring.WordSets(None, 10_000, 80_000, 1, 400_000_000)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring.WordSets, "partitions", 800)
+        groups = scoring.block_counts(sets, 5_000_000, 36_000)
+        assert groups == (4, 224)
+        assert scoring.block_counts(sets, 5_000_000, 3) == (267, 3)
+        assert scoring.block_counts(sets, 1, 36_000) == (800, 1)
+
+
+def test_a_common_word_meets_its_topics_in_many_places(spark, monkeypatch):
+    """One word in every set and every topic: no block holds more than its share."""
+    monkeypatch.setattr(scoring, "FANOUT_ROWS_PER_PARTITION", 1_000)
+    words = [["all", f"w{i}"] for i in range(300)]
+    rows = spark.createDataFrame([(w, 1) for w in words], "words array<string>, n_records long")
+    sets = scoring.WordSets(rows.select(*scoring.set_key_columns(), "words", "n_records"), 300, 600, 1, 60_000)
+    post = spark.range(200).select(scoring.F.lit("all").alias("word"), scoring.F.col("id").cast("int").alias("topic_id"))
+    met = scoring._in_blocks(sets, post, 200, 200)
+    assert met.count() == met.distinct().count() == 60_000
+    sizes = [r["count"] for r in met.groupBy(*scoring.BLOCK).count().collect()]
+    assert len(sizes) > 50 and max(sizes) < 3_000
+
+
+@pytest.mark.parametrize("name", ["classify_messages", "tfidf_scores", "message_postings"])
+def test_records_of_a_heavy_set_are_dealt_out(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(scoring, "JOIN_BACK_ROWS", 2)
+    tables = os.path.join(data_root, "sf0.001")
+    got = [tuple(r) for r in getattr(jobs, f"{name}_job")(spark, tables).collect()]
+    assert not diff(got, duck(tables, ORACLE_SQL[name]))
+
+
+@pytest.mark.parametrize("name", [*LARGE, "classify_stored_model", "zero_filled_counts"])
+def test_large_model_path_gives_the_same_rows(spark, data_root, no_broadcast, name):
     tables = os.path.join(data_root, "odd")
     df = getattr(jobs, f"{name}_job")(spark, tables)
     plan = df._jdf.queryExecution().executedPlan().toString()
