@@ -123,6 +123,16 @@ def postings(tf: DataFrame, n_topics: int) -> DataFrame:
     return tf.withColumn("df", df).withColumn("idf", idf_column(n_topics, F.col("df")))
 
 
+def stored_counts(entries: DataFrame, totals: DataFrame, n_topics: int | None = None) -> DataFrame:
+    """``word, topic, n``: the counts behind stored frequencies (``word, topic, tf``), rounded half up.
+
+    ``totals`` (``topic, total``) are those that the frequencies were divided by.
+    Entries of topics without a total are left over from another fit and dropped.
+    """
+    n = F.floor(F.col("tf") * F.col("total") + F.lit(0.5)).cast("bigint")
+    return join_topics(entries, totals, n_topics).select("word", "topic", n.alias("n")).where("n > 0")
+
+
 def inverted_index(post: DataFrame) -> DataFrame:
     """``word, topic_tf``: per word, a map from each topic containing it to its tf."""
     return post.groupBy("word").agg(

@@ -31,6 +31,7 @@ from lexitide.sources import model_store
 from lexitide.sources.corpus import COMMENT_SCHEMA, corpus_project
 from lexitide.sources.stop_words import stop_word_list
 from lexitide.streaming import counts as stream
+from lexitide.streaming import hours
 
 LOG_KEY = ["shard", "seq"]
 FILES_PER_BATCH = 200  # of a streamed table, which bounds each micro-batch
@@ -178,14 +179,10 @@ def topic_top_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_and_store(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> tuple[TopicModel, str]:
-    """Fit on the corpus and store totals and index in ``model_dir``, by default a fresh folder.
-
-    Both tables are replaced, so what is read back holds no row of an earlier model.
-    """
+    """Fit on the corpus and publish the model in ``model_dir``, by default a fresh folder."""
     model, _ = fitted_model(spark, tables_dir)
     out = model_dir or new_run_dir(spark, "model")
-    model_store.write_totals(model.totals, f"{out}/totals")
-    model_store.write_index(training.index_json(model.postings), f"{out}/index")
+    model_store.publish_model(model.totals, training.index_json(model.postings), out)
     return model, out
 
 
@@ -198,13 +195,29 @@ def fit_topic_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def totals_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored totals after a fit, read back: ``subreddit, word_count``."""
     _, out = fit_and_store(spark, tables_dir)
-    return model_store.read_totals(spark, f"{out}/totals")
+    return model_store.read_model(spark, out)[0]
 
 
 def index_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored index after a fit, read back: ``word, counts``."""
     _, out = fit_and_store(spark, tables_dir)
-    return model_store.read_index(spark, f"{out}/index")
+    return model_store.read_model(spark, out)[1]
+
+
+def update_stored_model_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Add the comments to the stored model, publish the result, and return its postings.
+
+    The model is published in ``model_dir``, by default a fresh folder.  Columns:
+    ``word, topic, n, total, tf, df, idf``.
+    """
+    model = TopicModel.updated(
+        read_table(spark, tables_dir, "model_totals"),
+        read_table(spark, tables_dir, "model_index"),
+        comments(spark, tables_dir),
+        stop_words(spark, tables_dir),
+    )
+    model_store.publish_model(model.totals, training.index_json(model.postings), model_dir or new_run_dir(spark, "model"))
+    return model.postings.select("word", "topic", "n", "total", "tf", "df", "idf")
 
 
 # --- stored model ----------------------------------------------------------
@@ -467,6 +480,47 @@ def _log_stream(spark: SparkSession, tables_dir: str, stored: bool = False, writ
     return out, query
 
 
+def train_store_stream_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train, publish the model in ``model_dir``, and count the message log with what is stored there.
+
+    Returns every stored topic with its size and its messages: ``topic, total, n_messages``.
+    """
+    _, place = fit_and_store(spark, tables_dir, model_dir)
+    out = new_run_dir(spark, "stream")
+    model = stream.model_of_stream(spark, place, out)
+    source = read_table_stream(spark, tables_dir, "message_log", msg_io.LOG_SCHEMA)
+    run_log_stream(spark, source, model, stop_words(spark, tables_dir), out, write_labels=False)
+    return training.join_topics(stream.read_latest(spark, out, stream.COUNTS), model.totals, model.n_topics).select(
+        "topic", "total", "n_messages"
+    )
+
+
+def hourly_topic_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed messages by hour and topic, with rank and change: ``hour, topic, n_messages, change, rank``."""
+    out = new_run_dir(spark, "hours")
+    counter = hours.HourCounter(stored_model(spark, tables_dir), stop_words(spark, tables_dir), out)
+    source = read_table_stream(spark, tables_dir, "message_log", msg_io.LOG_SCHEMA)
+    stream.start_topic_counts(source, counter, f"{out}/_checkpoint").awaitTermination()
+    return hours.trends(hours.hour_counts(spark, out))
+
+
+def live_dashboard_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's leaderboard, read while the counting stream is running: ranks 2 to 10.
+
+    The stream goes on waiting for records until the reader, which knows only the
+    folder of the snapshots, has its rows.
+    """
+    out = new_run_dir(spark, "stream")
+    counter = stream.TopicCounter(stored_model(spark, tables_dir), stop_words(spark, tables_dir), out, write_labels=False)
+    source = read_table_stream(spark, tables_dir, "message_log", msg_io.LOG_SCHEMA)
+    query = stream.start_topic_counts(source, counter, f"{out}/_checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+        return stash(stream.read_board(spark, out, skip=1), "dashboard")
+    finally:
+        query.stop()
+
+
 def stream_topic_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative matched messages per topic after the whole log has streamed."""
     out, _ = _log_stream(spark, tables_dir)

@@ -12,16 +12,17 @@ from lexitide.functions.text import WORD_PATTERN, message_words
 from lexitide.session import stash
 
 
-def log_messages(log: DataFrame, stop_words: Sequence[str], pattern: str = WORD_PATTERN) -> DataFrame:
-    """``shard, seq, valid, words`` for message-log records.
+def log_messages(
+    log: DataFrame, stop_words: Sequence[str], pattern: str = WORD_PATTERN, keep: Sequence[str] = ("shard", "seq")
+) -> DataFrame:
+    """``shard, seq, valid, words`` for message-log records; ``keep`` may name other columns of the log.
 
     ``valid`` says the payload is a UTF-8 JSON object; the words come from its
     ``text`` string, or from the empty string when there is none.
     """
-    decoded = decode_messages(log, utf8_text("payload"), ["shard", "seq"])
+    decoded = decode_messages(log, utf8_text("payload"), keep)
     return decoded.select(
-        "shard",
-        "seq",
+        *keep,
         F.col("is_object").alias("valid"),
         message_words(F.coalesce(F.col("text"), F.lit("")), stop_words, pattern).alias("words"),
     )

@@ -67,17 +67,43 @@ class TopicModel:
         checkpoint_root(comments.sparkSession)
         corpus = training.spread(training_texts(comments, topic, text))
         counts_all = stash(training.word_topic_counts_with_empty(corpus, stop_words, pattern), "model-counts")
-        totals_all = training.topic_totals_from_counts(counts_all)
+        return cls.from_counts(
+            training.word_topic_counts_only(counts_all), training.topic_totals_from_counts(counts_all)
+        )
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, totals_all: DataFrame) -> "TopicModel":
+        """The model of word counts (``word, topic, n``) and totals (``topic, total``), one row for each key."""
         ranked = sequential_rank(totals_all, [F.asc("topic")], "topic_id")
         topics = stash(ranked.select("topic_id", "topic", "total"), "model-topics")
         n_topics = topics.count()
         totals = topics.select("topic", "total")
-        counts = training.word_topic_counts_only(counts_all)
         tf = training.term_frequency(counts, topics, n_topics, keep=["topic_id"])
         post = stash(training.postings(tf, n_topics), "model-postings")
         word_df = stash(post.select("word", "df").dropDuplicates(["word"]), "model-word-df")
         return cls(post, totals, topics, n_topics, post.count(), word_df)
 
+    @classmethod
+    def updated(
+        cls, stored_totals: DataFrame, stored_index: DataFrame, comments: DataFrame, stop_words: Sequence[str]
+    ) -> "TopicModel":
+        """A stored model with new comments added, as one fit over the old and new comments would give it.
+
+        The old comments aren't needed: their counts follow from the stored
+        frequencies and totals.  ``stop_words`` apply to the new comments only.
+        """
+        checkpoint_root(comments.sparkSession)
+        corpus = training.spread(training_texts(comments))
+        new = stash(training.word_topic_counts_with_empty(corpus, stop_words), "model-counts")
+        old_totals = stored_totals.select(F.col("subreddit").alias("topic"), F.col("word_count").cast("bigint").alias("total"))
+        old = training.stored_counts(decode_index(stored_index), old_totals, old_totals.count())
+        counts = training.word_topic_counts_only(new).unionByName(old)
+        totals = training.topic_totals_from_counts(new).unionByName(old_totals)
+        return cls.from_counts(
+            counts.groupBy("word", "topic").agg(F.sum("n").alias("n")),
+            totals.groupBy("topic").agg(F.sum("total").alias("total")),
+        )
+
     @classmethod
     def from_store(cls, stored_totals: DataFrame, stored_index: DataFrame) -> "TopicModel":
         """Load from stored tables (``subreddit, word_count`` and ``word, counts``).

@@ -302,6 +302,36 @@ LEADERBOARD_TOPICS_SQL = _COUNTS + "SELECT topic, n_messages FROM ranked_topics
 
 RANKED_FEED_SQL = _COUNTS + "SELECT rank, topic, n_messages FROM ranked_topics"
 
+TRAINED_TOPIC_COUNTS_SQL = _COUNTS + "SELECT topic, total, n_messages FROM totals JOIN topic_counts USING (topic)"
+
+LIVE_DASHBOARD_SQL = _STORED_COUNTS + "SELECT rank, topic, n_messages FROM ranked_topics WHERE rank BETWEEN 2 AND 10"
+
+HOURLY_TRENDS_SQL = _with(STORED_MODEL, LOG_MESSAGES, _scored(TFIDF), _labels("0"), """
+hours AS (
+  SELECT date_trunc('hour', m.logged_at) AS hour, l.topic, CAST(count(*) AS BIGINT) AS n
+  FROM labels l JOIN message_log m USING (shard, seq) WHERE l.status = 'matched' GROUP BY ALL)""") + """
+SELECT h.hour, h.topic, h.n AS n_messages, h.n - coalesce(b.n, 0) AS change,
+       CAST(row_number() OVER (PARTITION BY h.hour ORDER BY h.n DESC, h.topic) AS INTEGER) AS rank
+FROM hours h LEFT JOIN hours b ON b.topic = h.topic AND b.hour = h.hour - INTERVAL 1 HOUR"""
+
+UPDATED_MODEL_SQL = (
+    _with(FITTED_MODEL.replace("totals AS", "new_totals AS").replace("counts AS", "new_counts AS").split("postings AS")[0])
+    + """,
+entries AS (SELECT word, unnest(map_entries(CAST(counts::JSON AS MAP(VARCHAR, DOUBLE)))) AS e FROM model_index),
+totals AS (
+  SELECT topic, CAST(sum(total) AS BIGINT) AS total
+  FROM (FROM new_totals UNION ALL SELECT subreddit, word_count FROM model_totals) GROUP BY topic),
+counts AS (
+  SELECT word, topic, CAST(sum(n) AS BIGINT) AS n
+  FROM (SELECT word, topic, n FROM new_counts
+        UNION ALL SELECT x.word, x.e.key, floor(x.e.value * t.word_count + 0.5)
+        FROM entries x JOIN model_totals t ON t.subreddit = x.e.key)
+  GROUP BY word, topic HAVING sum(n) > 0)
+SELECT word, topic, n, total, n / total AS tf, CAST(count(*) OVER (PARTITION BY word) AS BIGINT) AS df,
+       ln((SELECT count(*) FROM totals) / count(*) OVER (PARTITION BY word)) AS idf
+FROM counts JOIN totals USING (topic)"""
+)
+
 MESSAGE_SCAN_SQL = _with(LINES) + "SELECT file_name, line_no, value FROM trimmed"
 
 MESSAGE_DECODE_SQL = _with(LINES) + """
@@ -439,6 +469,10 @@ ORACLE_SQL: dict[str, str] = {
     "topic_top_terms": TOPIC_TOP_TERMS_SQL,
     "stream_topic_counts": ZERO_FILLED_COUNTS_SQL,
     "stream_topic_counts_stored_model": STORED_MODEL_COUNTS_SQL,
+    "train_store_stream": TRAINED_TOPIC_COUNTS_SQL,
+    "hourly_topic_trends": HOURLY_TRENDS_SQL,
+    "live_dashboard_read": LIVE_DASHBOARD_SQL,
+    "update_stored_model": UPDATED_MODEL_SQL,
     "stream_message_labels": CLASSIFY_MESSAGES_SQL,
     "stream_leaderboard": LEADERBOARD_SQL,
     "dashboard_feed": LEADERBOARD_WITHOUT_LEADER_SQL,

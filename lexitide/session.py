@@ -71,10 +71,38 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a path on any file system that Spark reads is a folder."""
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whichever it is that Spark reads there."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    place, files = _located(spark, path)
+    return files.getFileStatus(place).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place, files = _located(spark, path)
+    return files.exists(place)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that a glob pattern fits, in order of their names."""
+    place, files = _located(spark, pattern)
+    return sorted(found.getPath().toString() for found in files.globStatus(place) or [])
+
+
+def put_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It is there at once or not at all, on every file system."""
+    place, files = _located(spark, path)
+    files.create(place, True).close()
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for what the caller has written itself in this run."""
+    place, files = _located(spark, path)
+    files.delete(place, True)
 
 
 @contextmanager
@@ -91,8 +119,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _made.paths = outer
         for path in own:
-            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+            delete_made(spark, path)
 
 
 def stash(df: DataFrame, job: str) -> DataFrame:

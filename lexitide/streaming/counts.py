@@ -13,19 +13,22 @@ Every batch ``b`` writes, under the output folder,
 * ``progress/batch_id=b``    records read, milliseconds taken and end time of ``b``.
 
 Counts after ``b`` are the counts after ``b - 1`` plus the matches of ``b``.
-Each folder is replaced as a whole, so when a batch is run again after a
-failure (the stream's checkpoint gives it the same offsets) it writes the same
-rows: no record is lost or counted twice, and restarting on the same
-checkpoint resumes where the last committed batch ended.  A batch folder is
-complete once its ``_SUCCESS`` marker exists; readers take only such folders.
+A batch folder is complete once its ``_SUCCESS`` marker exists; readers take only
+such folders, and a complete one never changes.  When a batch is run again after a
+failure (the stream's checkpoint gives it the same offsets), it writes what is
+missing: no record is lost or counted twice, and restarting on the same
+checkpoint resumes where the last committed batch ended.
+
+A stream that counts with a stored model keeps the version that it started with
+(``model_of_stream``), whatever is published while it runs or is down.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +38,8 @@ from pyspark.sql.utils import AnalysisException
 from lexitide.operators import ranking, scoring
 from lexitide.plans.messages import log_messages, record_messages
 from lexitide.plans.model import TopicModel
-from lexitide.session import temporary_tables
+from lexitide.session import delete_made, exists, matching_paths, put_marker, temporary_tables
+from lexitide.sources import model_store
 
 log = logging.getLogger("lexitide.streaming")
 
@@ -45,22 +49,29 @@ LEADERBOARD = "leaderboard"
 PROGRESS = "progress"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
 def committed_batches(spark: SparkSession, out_dir: str, kind: str) -> list[int]:
     """Batch ids whose ``kind`` snapshot folder carries a ``_SUCCESS`` marker, ascending."""
-    fs, jvm = _fs(spark, out_dir)
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{kind}/batch_id=*/_SUCCESS")
-    found = fs.globStatus(pattern) or []
-    ids = []
-    for status in found:
-        name = status.getPath().getParent().getName()
-        ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    found = matching_paths(spark, f"{out_dir}/{kind}/batch_id=*/_SUCCESS")
+    return sorted(int(path.split("/")[-2].split("=")[1]) for path in found)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write a table unless it is there already, complete; replace what an interrupted write has left."""
+    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+
+
+def model_of_stream(spark: SparkSession, model_dir: str, out_dir: str) -> TopicModel:
+    """The stored model that the stream with this output folder counts with.
+
+    It is the current version in ``model_dir`` when the stream first starts, and that
+    same version after every restart.
+    """
+    kept = matching_paths(spark, f"{out_dir}/model/*")
+    version = kept[0].rsplit("/", 1)[1] if kept else model_store.current_version(spark, model_dir)
+    if not kept:
+        put_marker(spark, f"{out_dir}/model/{version}")
+    return TopicModel.from_store(*model_store.read_model(spark, model_dir, version))
 
 
 def read_batch(spark: SparkSession, out_dir: str, kind: str, batch_id: int) -> DataFrame:
@@ -76,6 +87,15 @@ def read_latest(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     return read_batch(spark, out_dir, kind, ids[-1])
 
 
+def read_board(spark: SparkSession, out_dir: str, skip: int = 0) -> DataFrame:
+    """``rank, topic, n_messages`` of the newest leaderboard, without its first ``skip`` places.
+
+    It needs the folder only, so a dashboard reads it in a job of its own while the
+    stream goes on.  What it returns comes from one micro-batch and is whole.
+    """
+    return read_latest(spark, out_dir, LEADERBOARD).where(F.col("rank") > skip).select("rank", "topic", "n_messages")
+
+
 def read_all_batches(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """All committed batches of ``kind`` with a ``batch_id`` column."""
     ids = committed_batches(spark, out_dir, kind)
@@ -94,6 +114,10 @@ class TopicCounter:
     ``"records"`` for published records (``value``).  With ``preview > 0`` the
     first labels of each batch (in key order) are logged once its output is
     written, for an operator watching the stream.
+
+    ``keep_seconds`` limits the snapshots on disk: of those that this object has
+    written, counts and leaderboards go once a newer one is that old.  A reader that
+    takes no longer than that isn't disturbed.  By default all stay.
     """
 
     model: TopicModel
@@ -105,6 +129,8 @@ class TopicCounter:
     write_labels: bool = True
     kind: str = "log"
     preview: int = 0
+    keep_seconds: float | None = None
+    _written: list[tuple[float, int]] = field(default_factory=list, repr=False)
 
     def messages(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.kind == "log":
@@ -131,34 +157,44 @@ class TopicCounter:
         labels = scoring.classify(msgs, self.model, keep, self.top_k, self.min_total).persist()
         try:
             if self.write_labels and keep:
-                labels.write.mode("overwrite").parquet(f"{self.out_dir}/{LABELS}/batch_id={batch_id}")
+                write_once(labels, f"{self.out_dir}/{LABELS}/batch_id={batch_id}")
             prev = self.previous_counts(spark, batch_id)
             new = ranking.batch_counts(labels)
             cum = prev.join(new, "topic", "left").select(
                 "topic",
                 (F.col("n_messages") + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("n_messages"),
             )
-            cum.write.mode("overwrite").parquet(f"{self.out_dir}/{COUNTS}/batch_id={batch_id}")
+            write_once(cum, f"{self.out_dir}/{COUNTS}/batch_id={batch_id}")
             cum_saved = read_batch(spark, self.out_dir, COUNTS, batch_id)
             board = ranking.leaderboard(cum_saved, self.top_n)
-            board.write.mode("overwrite").parquet(f"{self.out_dir}/{LEADERBOARD}/batch_id={batch_id}")
+            write_once(board, f"{self.out_dir}/{LEADERBOARD}/batch_id={batch_id}")
             took = int(1000 * (time.monotonic() - began))
             progress = msgs.agg(
                 F.count("*").alias("num_input_rows"), F.lit(took).cast("bigint").alias("batch_ms"), F.now().alias("ended_at")
             )
-            progress.write.mode("overwrite").parquet(f"{self.out_dir}/{PROGRESS}/batch_id={batch_id}")
+            write_once(progress, f"{self.out_dir}/{PROGRESS}/batch_id={batch_id}")
             if self.preview > 0:
                 first = labels.orderBy(*keep).limit(self.preview) if keep else labels.limit(self.preview)
                 for row in first.collect():
                     log.info("batch %d: %s", batch_id, row.asDict())
+            self.retire(spark, batch_id)
         finally:
             labels.unpersist()
             msgs.unpersist()
 
+    def retire(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete own snapshots whose successor is older than ``keep_seconds``."""
+        now = time.monotonic()
+        self._written.append((now, batch_id))
+        while self.keep_seconds is not None and len(self._written) > 2 and self._written[1][0] <= now - self.keep_seconds:
+            old = self._written.pop(0)[1]
+            for kind in (COUNTS, LEADERBOARD):
+                delete_made(spark, f"{self.out_dir}/{kind}/batch_id={old}")
+
 
 def start_topic_counts(
     source: DataFrame,
-    counter: TopicCounter,
+    counter: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
