@@ -47,6 +47,7 @@ def write_archives(pages: DataFrame, key: str, url: str, html: str, path: str, l
     first = first.where("n > 1 and first is not null").select(
         "digest", "first", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
     )
+    first = stash(first, "repeated-pages")  # its size is known then, and if it is small, no page is shuffled
     part = F.pmod(F.xxhash64("key"), F.lit(PARTS)).cast("int")
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("key"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
