@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from lexitide.llm.units import PIECES, UnitCache
 from lexitide.session import table_path
 
 CACHED = 150_000  # entries of each cache in a task
+UNITS = 300_000  # pieces and words that a task keeps encoded, and up to as many older ones
 SHORT_PIECE = 64  # bytes; longer pieces are rare and don't share their prefixes
 
 
@@ -130,33 +132,29 @@ class PrefixBpe:
 
         pieces = regex.compile(PIECES)
         packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
-        done = UnitCache(lambda piece: b"".join(map(packed.__getitem__, self.encode_piece(piece.encode()))))
-        return UnitCache(lambda unit: b"".join(map(done.__getitem__, pieces.findall(unit))))
+        done = UnitCache(lambda piece: b"".join(map(packed.__getitem__, self.encode_piece(piece.encode()))), UNITS)
+        return UnitCache(lambda unit: b"".join(map(done.__getitem__, pieces.findall(unit))), UNITS)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def bpe_functions(spark: SparkSession, rank_lines: bytes) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Column functions that encode text to ids (binary, 4 bytes an id) and decode these to bytes.
+def round_trip(spark: SparkSession, rank_lines: bytes) -> Callable[[Column], Column]:
+    """A column function that encodes text and decodes the ids again: ``ids, decoded``, both binary.
 
-    A null text counts as empty, and null ids do too.
+    An id takes 4 bytes. A null text counts as empty.
     """
     shared = spark.sparkContext.broadcast(rank_lines)
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PrefixBpe(read_ranks(shared.value)).text_encoder()
-        for batch in texts:
-            yield pd.Series([encoder.text(t or "") for t in batch], dtype=object)
-
-    @F.pandas_udf("binary")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = PrefixBpe(read_ranks(shared.value))
-        for batch in ids:
-            yield pd.Series([vocabulary.decode(i or b"") for i in batch], dtype=object)
+        encoder = vocabulary.text_encoder()
+        for batch in texts:
+            ids = [encoder.text(t or "") for t in batch]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([vocabulary.decode(i) for i in ids], dtype=object)})
 
-    return encode, decode
+    return encode
 
 
 def read_rank_file(tokenizers: str | None) -> bytes:
@@ -167,8 +165,9 @@ def read_rank_file(tokenizers: str | None) -> bytes:
 
 def encode_rows(rows: DataFrame, text: str, rank_lines: bytes) -> DataFrame:
     """Add ``ids`` and ``decoded`` (both binary) to every row; all other columns stay as they are."""
-    encode, decode = bpe_functions(rows.sparkSession, rank_lines)
-    return rows.withColumn("ids", encode(text)).withColumn("decoded", decode("ids"))
+    both = f"both_{uuid.uuid4().hex}"  # a name that no column of the rows has
+    made = rows.withColumn(both, round_trip(rows.sparkSession, rank_lines)(text))
+    return made.withColumns({"ids": F.col(f"{both}.ids"), "decoded": F.col(f"{both}.decoded")}).drop(both)
 
 
 def document_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:

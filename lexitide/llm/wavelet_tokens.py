@@ -22,7 +22,7 @@ from lexitide.session import new_run_dir, table_path
 
 SHARD_TOKENS = 1 << 22  # a shard is closed when it has so many; a document is never split
 STRIDE = 4096  # bits between two stored counts
-CACHED = 200_000  # units that a task keeps encoded, and up to as many older ones
+CACHED = 400_000  # units that a task keeps encoded, and up to as many older ones
 
 
 class WaveletMatrix:
