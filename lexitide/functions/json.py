@@ -50,6 +50,13 @@ def variant_bigint(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
 
 
+def author_id(text: Column | str) -> Column:
+    """The ``id`` of the object under ``user`` in a JSON object, when it is an integer of 64 bits, else null."""
+    t = _col(text)
+    user = F.from_json(F.regexp_replace(t, LONE_SURROGATE, "$1"), "user variant")["user"]
+    return variant_bigint(F.try_variant_get(user, "$.id", "variant"))
+
+
 def utf8_text(payload: Column | str) -> Column:
     """Decode a binary payload as UTF-8; null when the bytes are not UTF-8."""
     p = _col(payload)

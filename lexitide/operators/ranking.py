@@ -24,6 +24,13 @@ def batch_counts(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("status") == "matched").groupBy("topic").agg(F.count("*").alias("n"))
 
 
+def shares(labels: DataFrame, group: str) -> DataFrame:
+    """``group, topic, n_messages, share``: labels by topic, and their part of the group's labels."""
+    counts = labels.groupBy(group, "topic").agg(F.count("*").alias("n_messages"))
+    whole = F.sum("n_messages").over(Window.partitionBy(group))
+    return counts.withColumn("share", F.col("n_messages") / whole)
+
+
 def zero_filled_counts(topics: DataFrame, labels: DataFrame, n_topics: int | None = None) -> DataFrame:
     """``topic, n_messages`` for every topic of ``topics``, zeros included."""
     joined = join_topics(batch_counts(labels), topics.select("topic"), n_topics, how="right")

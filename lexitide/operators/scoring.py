@@ -322,6 +322,14 @@ def _candidates_per_set(sets: WordSets) -> float:
     return max(1.0, sets.fanout / max(sets.n_sets, 1))
 
 
+def set_labels(
+    sets: WordSets, model: TopicModel, top_k: int = 10, min_total: float = 0, weighting: str = "tfidf", precision: int = 12
+) -> DataFrame:
+    """``set key, topic, score, status`` for every word set."""
+    ranked = rank_sets(set_scores(sets, model, weighting, precision, top_k), precision, top_k)
+    return label_sets(ranked, model, top_k, min_total)
+
+
 def classify(
     messages: DataFrame,
     model: TopicModel,
@@ -342,8 +350,7 @@ def classify(
     the number of (word, topic) pairs of the model that the row's words meet.
     """
     sets = distinct_sets(messages, model)
-    ranked = rank_sets(set_scores(sets, model, weighting, precision, top_k), precision, top_k)
-    labels = label_sets(ranked, model, top_k, min_total)
+    labels = set_labels(sets, model, top_k, min_total, weighting, precision)
     columns = ["topic", "score", "status"]
     if count_postings:
         labels = labels.join(posting_counts(sets, model), SET_KEY, "left").fillna(0, ["n_postings"])
@@ -389,6 +396,67 @@ def top_candidates(messages: DataFrame, model: TopicModel, keep: list[str], top_
     return join_back(messages, sets, ranked, keep, top_k)
 
 
+def rule_outcomes(
+    messages: DataFrame, model: TopicModel, truth: str, top_ks: list[int], min_totals: list[int], precision: int = 12
+) -> DataFrame:
+    """How each setting of the label rule does on rows whose topic is known, from one scoring.
+
+    ``truth`` names the column with the true topic.  One row for each pair of
+    ``top_ks`` and ``min_totals``: ``top_k, min_total, n_rows, n_matched, n_correct``
+    and ``best``, true for the pair with the most correct labels (the smaller settings
+    of equal ones).  The best-ranked topic above a size doesn't depend on ``top_k``; its
+    rank says for which values it is the label.
+    """
+    deepest = max(top_ks)
+    sets = distinct_sets(messages, model)
+    ranked = _with_totals(rank_sets(set_scores(sets, model, "tfidf", precision, deepest), precision, deepest), model)
+    first = {t: F.min(F.when(F.col("total") > t, F.struct("rank", "topic"))).alias(f"above_{t}") for t in min_totals}
+    per_set = ranked.groupBy(*SET_KEY).agg(*first.values())
+    # Rows that have the same words and the same topic are one row with a number.
+    known = messages.groupBy(*set_key_columns(), F.col(truth).alias("truth")).agg(F.count("*").alias("n"))
+    rows = known.join(per_set, SET_KEY, "left")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    def outcome(top_k: int, min_total: int) -> Column:
+        label = F.col(f"above_{min_total}")
+        matched = label["rank"] <= top_k
+        return F.struct(
+            F.lit(top_k).alias("top_k"),
+            F.lit(min_total).cast("long").alias("min_total"),
+            total(F.lit(True)).alias("n_rows"),
+            total(matched).alias("n_matched"),
+            total(matched & (label["topic"] == F.col("truth"))).alias("n_correct"),
+        )
+
+    results = rows.agg(F.array(*(outcome(k, t) for k in top_ks for t in min_totals)).alias("results")).select(F.inline("results"))
+    order = Window.orderBy(F.desc("n_correct"), "top_k", "min_total")  # one row a setting
+    return results.withColumn("best", F.row_number().over(order) == 1)
+
+
+def label_words(messages: DataFrame, model: TopicModel, k: int = 10, precision: int = 12) -> DataFrame:
+    """``topic, rank, word, n_messages, weight``: the words that did most to give messages their label.
+
+    ``n_messages`` is the number of messages with this label that have the word, and
+    ``weight`` what the word adds to their scores, per message with this label.
+    """
+    sets = distinct_sets(messages, model)
+    labels = set_labels(sets, model).where("status = 'matched'").select(*SET_KEY, "topic")
+    labelled = stash(sets.rows.join(labels, SET_KEY).select("topic", "words", "n_records"), "labelled-sets")
+    sizes = labelled.groupBy("topic").agg(F.sum("n_records").alias("of"))
+    used = labelled.select("topic", F.explode("words").alias("word"), "n_records").groupBy("topic", "word")
+    found = (
+        used.agg(F.sum("n_records").alias("n_messages"))
+        .join(model.postings.select("topic", "word", "tf", "idf"), ["topic", "word"])
+        .join(sizes, "topic")
+        .withColumn("weight", F.col("tf") * F.col("idf") * F.col("n_messages") / F.col("of"))
+    )
+    order = Window.partitionBy("topic").orderBy(score_key(F.col("weight"), precision).desc(), "word")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("topic", "rank", "word", "n_messages", "weight")
+
+
 def message_postings(messages: DataFrame, model: TopicModel, keep: list[str]) -> DataFrame:
     """``keep, word, topic, tf, idf``: each word of each valid row paired with its postings."""
     sets = distinct_sets(messages, model)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitide.functions.json import decode_messages, utf8_text
+from lexitide.functions.json import author_id, decode_messages, utf8_text
 from lexitide.functions.text import document_tokens, strip_non_printable, token_count
 from lexitide.operators import ingest, quality, ranking, scoring, training
 from lexitide.plans.messages import log_messages, materialize, text_messages
@@ -308,6 +308,21 @@ def topic_scale_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.classify(log_message_rows(spark, tables_dir, stops), model, LOG_KEY, count_postings=True)
 
 
+def user_topic_interests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics that each author writes about: ``user_id, topic, n_messages, share``."""
+    stops = stop_words(spark, tables_dir)
+    log = read_table(spark, tables_dir, "message_log").withColumn("user_id", author_id(utf8_text("payload")))
+    rows = materialize(log_messages(training.spread(log), stops, keep=["user_id"]))
+    labels = scoring.classify(rows, stored_model(spark, tables_dir), ["user_id"]).where("status = 'matched'")
+    return ranking.shares(labels.where("user_id is not null"), "user_id")
+
+
+def topic_label_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that did most to give messages each topic: ``topic, rank, word, n_messages, weight``."""
+    rows = log_message_rows(spark, tables_dir, stop_words(spark, tables_dir))
+    return scoring.label_words(rows, stored_model(spark, tables_dir))
+
+
 def best_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-1 topic of every valid message, no size gate."""
     model, stops = fitted_model(spark, tables_dir)
@@ -389,6 +404,15 @@ def classify_comments_holdout_job(spark: SparkSession, tables_dir: str) -> DataF
     return scoring.classify(test, model, ["id", "subreddit"], top_k=10, min_total=0)
 
 
+def tune_label_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy on held-out comments for each setting of the label rule, the best one marked."""
+    stops = stop_words(spark, tables_dir)
+    c = comments(spark, tables_dir)
+    model = TopicModel.fit(c.where(~held_out()), stops)
+    test = materialize(text_messages(c.where(held_out() & F.col("subreddit").isNotNull()), "body", stops))
+    return scoring.rule_outcomes(test, model, "subreddit", top_ks=[1, 10, 100], min_totals=[0, 100, 1000, 10000])
+
+
 def holdout_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per true topic: held-out rows, matched rows and correctly labelled rows."""
     labels = classify_comments_holdout_job(spark, tables_dir)

@@ -420,6 +420,41 @@ SELECT h.subreddit AS topic, CAST(count(*) AS BIGINT) AS n_rows,
 FROM held h JOIN labels l ON l.shard = h.shard AND l.seq = h.seq
 GROUP BY h.subreddit"""
 
+TUNE_LABEL_RULE_SQL = _HOLDOUT_LABELS + """,
+settings AS (FROM (VALUES (1), (10), (100)) a(top_k), (VALUES (0), (100), (1000), (10000)) b(min_total)),
+firsts AS (
+  SELECT top_k, min_total, seq, arg_min(topic, rank) AS topic
+  FROM ranked, settings WHERE rank <= top_k AND total > min_total GROUP BY ALL),
+results AS (
+  SELECT s.top_k, CAST(s.min_total AS BIGINT) AS min_total, CAST(count(h.seq) AS BIGINT) AS n_rows,
+         CAST(count(f.topic) AS BIGINT) AS n_matched,
+         CAST(count(*) FILTER (WHERE f.topic = h.subreddit) AS BIGINT) AS n_correct
+  FROM settings s LEFT JOIN held h ON true
+  LEFT JOIN firsts f ON f.top_k = s.top_k AND f.min_total = s.min_total AND f.seq = h.seq
+  GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY n_correct DESC, top_k, min_total) = 1 AS best FROM results"""
+
+USER_INTERESTS_SQL = _with(STORED_MODEL, LOG_MESSAGES, _scored(TFIDF), _labels("0"), """
+found AS (
+  SELECT TRY_CAST(try(json_extract_string(s, '$.user.id')) AS BIGINT) AS user_id, topic
+  FROM labels JOIN msgs USING (shard, seq)
+  WHERE status = 'matched' AND try(json_type(s, '$.user.id')) IN ('BIGINT', 'UBIGINT'))""") + """
+SELECT user_id, topic, CAST(count(*) AS BIGINT) AS n_messages,
+       count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS share
+FROM found WHERE user_id IS NOT NULL GROUP BY user_id, topic"""
+
+TOPIC_LABEL_WORDS_SQL = _with(STORED_MODEL, LOG_MESSAGES, _scored(TFIDF), _labels("0"), """
+matched AS (
+  SELECT l.topic, w.words FROM labels l JOIN msg_words w USING (shard, seq) WHERE l.status = 'matched'),
+sizes AS (SELECT topic, count(*) AS size FROM matched GROUP BY topic),
+used AS (SELECT topic, word, count(*) AS n FROM (SELECT topic, unnest(words) AS word FROM matched) GROUP BY ALL),
+weights AS (
+  SELECT topic, word, CAST(n AS BIGINT) AS n_messages, tf * idf * n / size AS weight
+  FROM used JOIN postings USING (topic, word) JOIN sizes USING (topic))""") + """
+SELECT topic, CAST(row_number() OVER w AS INTEGER) AS rank, word, n_messages, weight
+FROM weights WINDOW w AS (PARTITION BY topic ORDER BY round(weight, 12) DESC, word)
+QUALIFY row_number() OVER w <= 10"""
+
 ORACLE_SQL: dict[str, str] = {
     "document_tokens": DOCUMENT_TOKENS_SQL,
     "token_count": TOKEN_COUNT_SQL,
@@ -469,6 +504,9 @@ ORACLE_SQL: dict[str, str] = {
     "topic_top_terms": TOPIC_TOP_TERMS_SQL,
     "stream_topic_counts": ZERO_FILLED_COUNTS_SQL,
     "stream_topic_counts_stored_model": STORED_MODEL_COUNTS_SQL,
+    "tune_label_rule": TUNE_LABEL_RULE_SQL,
+    "user_topic_interests": USER_INTERESTS_SQL,
+    "topic_label_words": TOPIC_LABEL_WORDS_SQL,
     "train_store_stream": TRAINED_TOPIC_COUNTS_SQL,
     "hourly_topic_trends": HOURLY_TRENDS_SQL,
     "live_dashboard_read": LIVE_DASHBOARD_SQL,

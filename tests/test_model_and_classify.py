@@ -17,6 +17,7 @@ from fixtures import (
     TOTALS,
 )
 
+from lexitide.functions.json import author_id
 from lexitide.operators import ranking, scoring, training
 from lexitide.plans.jobs import median_total
 from lexitide.plans.messages import text_messages
@@ -163,3 +164,22 @@ def test_hot_payload_and_hot_topic_keep_exact_counts(spark):
     counts = {r.topic: r.n_messages for r in ranking.zero_filled_counts(m.totals, labels, m.n_topics).collect()}
     assert counts == {"hot": 1000, "cold": 10, "mild": 5}
     assert labels.count() == len(texts)
+
+
+def test_author_ids_are_whole_numbers(spark):
+    cases = [('{"user":{"id":7}}', 7), ('{"user":{"id":-7, "x":1}}', -7), ('{"user":{"id":"7"}}', None), ('{"user":{"id":7.0}}', None)]
+    cases += [('{"user":{"id":9223372036854775808}}', None), ('{"user":7}', None), ('{"id":7}', None), ('{"user":{"id":7', None), (None, None)]
+    rows = spark.createDataFrame(cases, "text string, want long")
+    assert all(r.got == r.want for r in rows.select("want", author_id("text").alias("got")).collect())
+
+
+@pytest.mark.parametrize("best", [(1, 0), (2, 2)])
+def test_label_rule_is_tuned_by_correct_labels(spark, model, best):
+    """Labels as in ``GATED`` and ``BEST``: with (2, 2), message 2 is about space and 5 about cooking."""
+    truth = {(1, 0): ["space", "tiny", "tiny", "cooking"], (2, 2): ["space", "space", "cooking", "cooking"]}[best]
+    text = dict(MESSAGES)
+    rows = [(text[i], t) for i, t in zip((1, 2, 5, 6), truth)] + [("zebra", "space"), ("the", "space")]
+    messages = text_messages(spark.createDataFrame(rows, "text string, truth string"), "text", STOP_WORDS)
+    got = {(r.top_k, r.min_total): r for r in scoring.rule_outcomes(messages, model, "truth", [1, 2], [0, 2]).collect()}
+    assert [k for k, r in got.items() if r.best] == [best] and got[best].n_correct == 4
+    assert {k: (r.n_rows, r.n_matched) for k, r in got.items()} == {(1, 0): (6, 4), (1, 2): (6, 2), (2, 0): (6, 4), (2, 2): (6, 4)}
