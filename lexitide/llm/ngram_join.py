@@ -3,7 +3,8 @@
 The n-grams (shingles) of a text are hashed into groups, and the counts by group
 make the text a point. Two texts share at most the sum of their points' smaller
 coordinates, so an R-tree over the points finds all partners that could be alike
-enough. The sets themselves are compared only for these.
+enough. The sets themselves are compared only for these. Once most texts are linked,
+points with many more coordinates rule out nearly all pairs that aren't alike.
 
 A tree is built for each block of texts that have one of their rarest shingles in
 common, which alike texts always do. Texts that are linked already need no
@@ -25,6 +26,7 @@ from lexitide.llm.components import connected_components
 from lexitide.session import stash, table_path
 
 GROUPS = 32  # coordinates of a point
+FINE_GROUPS = 512  # coordinates of the finer points
 FANOUT = 32  # children of a tree node
 SMALL_BLOCK = 16  # blocks up to this size are compared pair by pair
 SLICES = 4  # by hash, in which sets are compared one after the other, so that less of them is on disk at once
@@ -103,25 +105,27 @@ def _points(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(rule.words)
         for batch in batches:
-            seen, sizes, digests, points = {}, [], [], []
+            seen, sizes, digests, points, fine = {}, [], [], [], []
             for text in batch.column("text"):
                 own = shingles(text.as_py())
                 digest = xxhash.xxh3_128_digest(own.tobytes())
                 sizes.append(len(own))
                 digests.append(digest)
                 points.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
+                counts = np.bincount((own % np.uint64(FINE_GROUPS)).astype(np.int64), minlength=FINE_GROUPS)
+                fine.append(counts.astype(np.uint8).tobytes() if counts.max() < 256 else None)
                 seen[digest] = own
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(points, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
-                ["id", "n", "digest", "point", "shingle", "texts"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(points, pa.binary()), pa.array(fine, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
+                ["id", "n", "digest", "point", "fine", "shingle", "texts"],
             )
             hashes, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *seen.values()]), return_counts=True)
             often = counts >= FREQUENT
             k = int(often.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.binary()), pa.nulls(k, pa.binary()), pa.array(hashes[often].view(np.int64)), pa.array(counts[often], pa.int64())],
-                ["id", "n", "digest", "point", "shingle", "texts"],
+                [pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), *[pa.nulls(k, pa.binary())] * 3, pa.array(hashes[often].view(np.int64)), pa.array(counts[often], pa.int64())],
+                ["id", "n", "digest", "point", "fine", "shingle", "texts"],
             )
 
     return measure
@@ -218,13 +222,35 @@ class CountTree:
         return self.order[nodes]
 
 
-def _block_pairs(ids: np.ndarray, root: np.ndarray, n: np.ndarray, points: np.ndarray, rule: Rule, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Candidate partners in one large block, ``most`` a text; and whether there may be more."""
+class FinePoints:
+    """Points with many coordinates, where there are any. Texts without one may be alike to all."""
+
+    def __init__(self, column: pa.ChunkedArray | None):
+        rows = column.to_pylist() if column is not None else []
+        self.known = np.array([r is not None for r in rows], bool)
+        self.rows = np.frombuffer(b"".join(r or bytes(FINE_GROUPS) for r in rows), np.uint8).reshape(-1, FINE_GROUPS)
+
+    def fit(self, a: np.ndarray, b: np.ndarray, n: np.ndarray, rule: Rule) -> np.ndarray:
+        """Which of the pairs of positions ``a`` and ``b`` may share enough."""
+        fits = np.ones(len(a), bool)
+        for start in range(0, len(a) if len(self.rows) else 0, 4096):
+            one, two = a[start : start + 4096], b[start : start + 4096]
+            shared = np.minimum(self.rows[one], self.rows[two]).sum(axis=1, dtype=np.int64) * (100 + rule.percent)
+            fits[start : start + 4096] = (shared >= rule.needed(n[one] + n[two])) | ~self.known[one] | ~self.known[two]
+        return fits
+
+
+def _block_pairs(ids: np.ndarray, root: np.ndarray, sizes: np.ndarray, points: np.ndarray, fine: FinePoints, start: int, rule: Rule, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Candidate partners in one large block, ``most`` a text; and whether there may be more.
+
+    ``sizes`` and ``fine`` are those of the whole table, in which the block begins at ``start``.
+    """
+    n = sizes[start : start + len(ids)]
     if (root == root[0]).all():
         return
     todo = np.arange(len(ids))
-    if most == 1:  # most texts of a group of copies are like any of its members
-        first = ids.argmin()
+    if most == 1:  # the edited copies of a text are more like it than like each other, and it is in their middle
+        first = np.abs(points - np.median(points, axis=0)).sum(axis=1).argmin()
         like = np.minimum(points, points[first]).sum(axis=1) * (100 + rule.percent) >= rule.needed(n + n[first])
         like &= root != root[first]
         yield np.full(int(like.sum()), ids[first]), ids[like], True
@@ -232,7 +258,10 @@ def _block_pairs(ids: np.ndarray, root: np.ndarray, n: np.ndarray, points: np.nd
     tree = CountTree(points, n)
     for i in todo:
         near = tree.partners(points[i], n[i], rule)
-        near = np.sort(ids[near[root[near] != root[i]]])
+        near = near[root[near] != root[i]]
+        near = near[fine.fit(near + start, np.full(len(near), i + start), sizes, rule)]
+        likeness = np.minimum(points[near], points[i]).sum(axis=1) / (n[near] + n[i])
+        near = ids[near[np.lexsort((ids[near], -likeness))]]  # the most promising first
         if len(near):
             yield near[:most], np.full(min(most, len(near)), ids[i]), len(near) > most
 
@@ -246,6 +275,7 @@ def _candidates(rule: Rule, most: int) -> Callable[[Iterator[pa.RecordBatch]], I
             points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
             starts = np.cumsum(sizes) - sizes
             block, size = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
+            fine = FinePoints(table["fine"] if "fine" in table.column_names else None)
             lefts, rights = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for step in range(1, min(SMALL_BLOCK, int(sizes.max()))):
                 a = np.flatnonzero((size[:-step] <= SMALL_BLOCK) & (block[:-step] == block[step:]) & (root[:-step] != root[step:]))
@@ -254,6 +284,8 @@ def _candidates(rule: Rule, most: int) -> Callable[[Iterator[pa.RecordBatch]], I
                 lefts.append(a[fits])
                 rights.append(b[fits])
             a, b = np.concatenate(lefts), np.concatenate(rights)
+            fits = fine.fit(a, b, n, rule)
+            a, b = a[fits], b[fits]
             left, right, more = [], [], []
             for one, two in ((a, b), (b, a)):  # every text names its first partners on either side
                 order = np.lexsort((two, one))
@@ -264,7 +296,7 @@ def _candidates(rule: Rule, most: int) -> Callable[[Iterator[pa.RecordBatch]], I
                 more.append((np.searchsorted(one, one, "right") - np.searchsorted(one, one) > most)[place < most])
             for k in np.flatnonzero(sizes > SMALL_BLOCK):
                 own = slice(starts[k], starts[k] + sizes[k])
-                for a, b, rest in _block_pairs(ids[own], root[own], n[own], points[own], rule, most):
+                for a, b, rest in _block_pairs(ids[own], root[own], n, points[own], fine, int(starts[k]), rule, most):
                     left.append(a)
                     right.append(b)
                     more.append(np.full(len(a), rest))
@@ -327,15 +359,18 @@ def _blocks(texts: DataFrame, measured: DataFrame, standing: DataFrame, rule: Ru
     )
 
 
-def _untested_pairs(blocks: DataFrame, nodes: DataFrame, tested: DataFrame | None, rule: Rule, most: int) -> DataFrame:
+def _untested_pairs(blocks: DataFrame, nodes: DataFrame, fine: DataFrame, tested: DataFrame | None, rule: Rule, most: int) -> DataFrame:
     """``a, b, more``: pairs to compare. Known ones show as nulls, for they may say that there are more."""
     if tested is not None:  # chunks of a large block meet in pairs once most of it is linked
         other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
         both = F.least("chunk", "_other") * F.col("chunks") + F.greatest("chunk", "_other")
         blocks = blocks.withColumn("_other", other).withColumn("chunk", both).drop("_other")
+    rows = blocks.join(nodes, "node")
+    if tested is not None:  # blocks whose texts are all linked are done; the others get the finer points
+        roots = rows.groupBy("shingle", "chunk").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        rows = rows.join(roots.where("low < high"), ["shingle", "chunk"], "left_semi").join(fine, "node")
     pairs = (
-        blocks.join(nodes, "node")
-        .repartition("shingle", "chunk")
+        rows.repartition("shingle", "chunk")
         .sortWithinPartitions("shingle", "chunk", "node")
         .mapInArrow(_candidates(rule, most), "a long, b long, more boolean")
         .groupBy("a", "b")
@@ -390,14 +425,14 @@ def linked_texts(rows: DataFrame, key: str, text: str, words: int = 5, percent:
     """
     rule = Rule(words, percent)
     texts = rows.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    kinds = "id long, n long, digest binary, point binary, shingle long, texts long"
+    kinds = "id long, n long, digest binary, point binary, fine binary, shingle long, texts long"
     measured = stash(texts.mapInArrow(_points(rule), kinds), "ngram-points")
-    points = measured.where("n is not null").select("id", "n", "digest", "point")
+    points = measured.where("n is not null").select("id", "n", "digest", "point", "fine")
     # Texts with equal sets are one node.
     classes = stash(
         points.where("n > 0")
         .groupBy("digest")
-        .agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("point").alias("point"))
+        .agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("fine").alias("fine"))
         .withColumn("node", F.monotonically_increasing_id()),
         "ngram-classes",
     )
@@ -406,7 +441,7 @@ def linked_texts(rows: DataFrame, key: str, text: str, words: int = 5, percent:
     sets = tested = None
     most = 1
     while True:
-        pairs = _untested_pairs(blocks, nodes, tested, rule, most)
+        pairs = _untested_pairs(blocks, nodes, classes.select("node", "fine"), tested, rule, most)
         new, more = pairs.agg(F.count("a"), F.max("more")).first()
         if new:
             fresh = pairs.where("a is not null").select("a", "b")
