@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitide.llm.names import free_name
 from lexitide.llm.ordering import running_total
 from lexitide.session import stash, table_path
 
@@ -26,7 +27,8 @@ def kd_shards(rows: DataFrame, dimensions: dict[str, Column], size: str, target_
     differ by one row's ``size`` at most. ``size`` must be positive.
 
     Repeated rows are sharded one by one. An empty table gives an empty result.
-    The added column names start with an underscore and are dropped again.
+    If there is a column ``shard`` already, it stays and the added one is ``shard_``.
+    Names that start with an underscore are reserved.
     """
     axes = [f"_x{i}" for i in range(len(dimensions))]
     points = stash(
@@ -60,7 +62,7 @@ def kd_shards(rows: DataFrame, dimensions: dict[str, Column], size: str, target_
             ordered.withColumn("_node", 2 * F.col("_node") + right.cast("int")).drop("_bytes", "_axis", "_x", "_before"),
             "kd-points",
         )
-    return points.withColumnRenamed("_node", "shard").drop(*axes)
+    return points.withColumnRenamed("_node", free_name("shard", rows.columns)).drop(*axes)
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:

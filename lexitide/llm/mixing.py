@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitide.llm.names import free_name
 from lexitide.llm.ordering import running_total
 from lexitide.session import stash, table_path
 
@@ -107,15 +108,17 @@ def mix(
 
     Null level values form a branch named ``unknown``. Rows without tokens cost
     nothing. Rows with the same key stay or go together. An empty table gives an
-    empty result. Columns of ``rows`` are kept; a leading underscore is reserved.
+    empty result. All columns of ``rows`` are kept; if one has the name of an added
+    column, the added one gets an underscore behind its name.
     """
     names = [f"_l{i}" for i in range(len(levels))]
     placed = rows.select(
-        "*",
+        F.struct("*").alias("_own"),
+        F.col(key).alias("_key"),
         *(F.coalesce(c.cast("string"), F.lit("unknown")).alias(n) for n, c in zip(names, levels.values())),
         tokens.alias("mix_tokens"),
     )
-    slim = stash(placed.select(F.col(key).alias("_key"), *names, "mix_tokens"), "mix-rows")
+    slim = stash(placed.select("_key", *names, "mix_tokens"), "mix-rows")
     leaves = stash(slim.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "mix-leaves")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     budgets = leaf_budgets(leaves, names, weights, total * budget_share, max_epochs)
@@ -138,13 +141,17 @@ def mix(
         .groupBy("_leaf")
         .agg(F.max("_draw").alias("_last"))
     )
-    epochs = F.col("_whole") + (F.col("_last").isNotNull() & (draw(key) <= F.col("_last"))).cast("int")
+    epochs = F.col("_whole") + (F.col("_last").isNotNull() & (draw("_key") <= F.col("_last"))).cast("int")
     return (
         placed.join(stash(plan.join(last, "_leaf", "left"), "mix-plan"), names)
         .withColumn("_epochs", epochs)
         .where("_epochs > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)))
-        .select(*(f"`{c}`" for c in rows.columns), "epoch", "mix_tokens")
+        .withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)))
+        .select(
+            "_own.*",
+            F.col("_epoch").alias(free_name("epoch", rows.columns)),
+            F.col("mix_tokens").alias(free_name("mix_tokens", rows.columns)),
+        )
     )
 
 
