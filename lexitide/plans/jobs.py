@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lexitide.functions.json import author_id, decode_messages, utf8_text
 from lexitide.functions.text import document_tokens, strip_non_printable, token_count
-from lexitide.operators import ingest, quality, ranking, scoring, training
+from lexitide.operators import ingest, quality, ranking, related, scoring, training
 from lexitide.plans.messages import log_messages, materialize, text_messages
 from lexitide.plans.model import TopicModel
 from lexitide.session import is_folder, new_run_dir, stash, table_path
@@ -323,6 +323,16 @@ def topic_label_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.label_words(rows, stored_model(spark, tables_dir))
 
 
+def related_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten topics of the stored model with the vocabulary most like each topic's."""
+    return related.related_topics(stored_model(spark, tables_dir))
+
+
+def topic_audience_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten other topics that most authors of each topic write in."""
+    return related.audience_overlap(comments(spark, tables_dir))
+
+
 def best_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-1 topic of every valid message, no size gate."""
     model, stops = fitted_model(spark, tables_dir)

@@ -443,6 +443,31 @@ SELECT user_id, topic, CAST(count(*) AS BIGINT) AS n_messages,
        count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS share
 FROM found WHERE user_id IS NOT NULL GROUP BY user_id, topic"""
 
+RELATED_TOPICS_SQL = _with(STORED_MODEL) + """,
+vectors AS (SELECT word, topic, tf * idf AS x FROM postings WHERE total IS NOT NULL),
+lengths AS (SELECT topic, sqrt(sum(x * x)) AS length FROM vectors GROUP BY topic),
+alike AS (
+  SELECT a.topic, b.topic AS related_topic, sum(a.x * b.x) AS product
+  FROM vectors a JOIN vectors b ON a.word = b.word AND a.topic <> b.topic GROUP BY ALL),
+likeness AS (
+  SELECT k.topic, related_topic, product / (a.length * b.length) AS similarity
+  FROM alike k JOIN lengths a ON a.topic = k.topic JOIN lengths b ON b.topic = related_topic
+  WHERE product > 0)
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY round(similarity, 12) DESC, related_topic) AS rank,
+       related_topic, similarity
+FROM likeness QUALIFY rank <= 10"""
+
+AUDIENCE_OVERLAP_SQL = """WITH
+audience AS (
+  SELECT DISTINCT subreddit AS topic, author FROM comments
+  WHERE subreddit IS NOT NULL AND author <> '[deleted]'),
+shared AS (
+  SELECT a.topic, b.topic AS other_topic, count(*) AS n_shared
+  FROM audience a JOIN audience b ON a.author = b.author AND a.topic <> b.topic GROUP BY ALL)
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY n_shared DESC, other_topic) AS rank,
+       other_topic, n_shared, n_shared / (SELECT count(*) FROM audience a WHERE a.topic = shared.topic) AS share
+FROM shared QUALIFY rank <= 10"""
+
 TOPIC_LABEL_WORDS_SQL = _with(STORED_MODEL, LOG_MESSAGES, _scored(TFIDF), _labels("0"), """
 matched AS (
   SELECT l.topic, w.words FROM labels l JOIN msg_words w USING (shard, seq) WHERE l.status = 'matched'),
@@ -507,6 +532,8 @@ ORACLE_SQL: dict[str, str] = {
     "tune_label_rule": TUNE_LABEL_RULE_SQL,
     "user_topic_interests": USER_INTERESTS_SQL,
     "topic_label_words": TOPIC_LABEL_WORDS_SQL,
+    "related_topics": RELATED_TOPICS_SQL,
+    "topic_audience_overlap": AUDIENCE_OVERLAP_SQL,
     "train_store_stream": TRAINED_TOPIC_COUNTS_SQL,
     "hourly_topic_trends": HOURLY_TRENDS_SQL,
     "live_dashboard_read": LIVE_DASHBOARD_SQL,
