@@ -26,6 +26,11 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Lines of raw message files, as ``read_message_lines`` gives them.
+LINE_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]
+)
+
 # Published records: no key, the accepted line as a UTF-8 value.
 RECORD_SCHEMA = T.StructType(
     [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]
@@ -96,6 +101,11 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int) -> DataFrame:
+    """Stream a folder of message lines (Parquet, ``LINE_SCHEMA``)."""
+    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
 def read_kafka_log_stream(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -1,9 +1,7 @@
 """Message counts by topic and hour from a stream, whatever the order of arrival.
 
-Every micro-batch writes its own matches per hour and topic, so a record that
-comes late adds to the hour it was logged in.  The counts are the sum over all
-batches.  From time to time a batch also writes that sum, and readers need only
-the newest sum and the batches after it.
+Every micro-batch adds its own matches per hour and topic to a tally, so a record
+that comes late adds to the hour it was logged in.
 """
 
 from __future__ import annotations
@@ -18,10 +16,7 @@ from lexitide.operators import scoring
 from lexitide.plans.messages import log_messages
 from lexitide.plans.model import TopicModel
 from lexitide.session import temporary_tables
-from lexitide.streaming.counts import committed_batches, write_once
-
-HOURS = "hours"
-SUMS = "hour_sums"
+from lexitide.streaming.tallies import Tally
 
 
 def utc_hour(time: Column | str) -> Column:
@@ -29,15 +24,13 @@ def utc_hour(time: Column | str) -> Column:
     return F.timestamp_seconds((F.floor(F.unix_seconds(time) / 3600) * 3600).cast("long"))
 
 
+def hour_tally(out_dir: str, sum_every: int = 100) -> Tally:
+    return Tally(out_dir, "hours", ("hour", "topic"), sum_every)
+
+
 def hour_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``hour, topic, n_messages`` over all batches that are complete."""
-    sums, batches = committed_batches(spark, out_dir, SUMS), committed_batches(spark, out_dir, HOURS)
-    if not batches:
-        raise FileNotFoundError(f"no hourly counts under {out_dir}")
-    since = sums[-1] if sums else -1
-    paths = [f"{out_dir}/{SUMS}/batch_id={since}"] * bool(sums)
-    paths += [f"{out_dir}/{HOURS}/batch_id={b}" for b in batches if b > since]
-    return spark.read.parquet(*paths).groupBy("hour", "topic").agg(F.sum("n_messages").alias("n_messages"))
+    return hour_tally(out_dir).read(spark)
 
 
 @dataclass
@@ -56,11 +49,9 @@ class HourCounter:
         with temporary_tables(spark):
             messages = log_messages(batch, self.stop_words, keep=["logged_at"]).persist()
             labels = scoring.classify(messages, self.model, ["logged_at"], self.top_k, self.min_total)
-            found = labels.where("status = 'matched'").groupBy(utc_hour("logged_at").alias("hour"), "topic")
-            write_once(found.agg(F.count("*").alias("n_messages")), f"{self.out_dir}/{HOURS}/batch_id={batch_id}")
+            matched = labels.where("status = 'matched'").select(utc_hour("logged_at").alias("hour"), "topic")
+            hour_tally(self.out_dir, self.sum_every).add(matched, batch_id)
             messages.unpersist()
-            if batch_id % self.sum_every == self.sum_every - 1:
-                write_once(hour_counts(spark, self.out_dir), f"{self.out_dir}/{SUMS}/batch_id={batch_id}")
 
 
 def trends(counts: DataFrame) -> DataFrame:

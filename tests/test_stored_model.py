@@ -17,8 +17,8 @@ from lexitide.operators import training
 from lexitide.plans.model import TopicModel
 from lexitide.session import matching_paths, stash, temporary_tables
 from lexitide.sources import model_store
-from lexitide.sources.messages import LOG_SCHEMA
-from lexitide.streaming import counts, hours
+from lexitide.sources.messages import LINE_SCHEMA, LOG_SCHEMA
+from lexitide.streaming import counts, files, hours, switching
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -101,6 +101,44 @@ def test_late_records_count_in_their_own_hour(spark, scratch, sum_every):
     }
 
 
+def test_each_record_gets_the_model_of_its_time(spark, scratch):
+    """A late record gets the earlier model, and a new counter goes on with the same switches."""
+    day = lambda number: dt.datetime(2017, 2, number, tzinfo=dt.timezone.utc)
+    out, models = f"{scratch}/out", f"{scratch}/model"
+    old = publish(spark, CORPUS, models)
+    switching.switch_model(spark, out, old)
+
+    def count(number, ids, days):
+        write_log(spark, f"{scratch}/log{number}", ids, times=[day(d) for d in days])
+        for _ in range(2):  # a batch that is run again changes nothing
+            counter = switching.SwitchingCounter(models, STOP_WORDS, out, sum_every=2)
+            counter(spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/log{number}"), number)
+
+    count(0, [1, 2], [3, 4])
+    new = publish(spark, [("other", "rocket orbit bread"), ("unused", "nothing")], models)
+    with pytest.raises(ValueError, match="already counted"):
+        switching.switch_model(spark, out, new, day(4))
+    switching.switch_model(spark, out, new, day(5))
+    with pytest.raises(ValueError, match="later than"):
+        switching.switch_model(spark, out, old, day(5))
+    count(1, [1, 1], [5, 4])
+    count(2, [1, 3], [6, 6])
+    got = {(r.version, r.topic): r.n_messages for r in switching.counts_by_model(spark, models, out).collect()}
+    assert {key: n for key, n in got.items() if n} == {(old, "space"): 2, (old, "tiny"): 1, (new, "other"): 2}
+    assert (new, "unused") in got and (old, "cooking") in got
+
+
+def test_lines_count_for_their_file_however_they_arrive(spark, scratch):
+    model = TopicModel.fit(corpus(spark, CORPUS), STOP_WORDS)
+    text = dict(MESSAGES)
+    line = lambda i, lang="en": json.dumps({"text": json.loads(payload(i, text[i]))["text"], "lang": lang})
+    portions = [[("a", 1, line(1)), ("b", 1, line(1)), ("a", 2, "{")], [("a", 3, line(1)), ("b", 2, line(2)), ("b", 3, line(1, "de"))], []]
+    for number, rows in enumerate(portions):
+        files.FileCounter(model, STOP_WORDS, f"{scratch}/out")(spark.createDataFrame(rows, LINE_SCHEMA), number)
+    got = {tuple(r) for r in files.file_counts(spark, f"{scratch}/out").collect()}
+    assert got == {("a", "space", 2), ("b", "space", 1), ("b", "tiny", 1)}
+
+
 def test_replaced_snapshots_are_deleted_and_the_newest_stay(spark, scratch):
     model = TopicModel.fit(corpus(spark, CORPUS), STOP_WORDS)
     write_log(spark, f"{scratch}/log", [1, 2])
