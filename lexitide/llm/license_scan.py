@@ -112,8 +112,9 @@ def matching_blocks(
 
     A block's words out of the notices' vocabulary are put in the same order as
     each notice's: rarest first. A notice is looked up by its rarest words only,
-    and a pair is taken at the first word that both have. Of a block with enough
-    of the notice's words, every passage of the notice's length is compared. It
+    and a pair is taken at the first word that both have. So what they share lies at
+    and behind that word, and a block with too few words there is passed over, short
+    blocks among them. Of a block with enough of the notice's words, every passage of the notice's length is compared. It
     must have the notice's name too, for short notices differ in little else.
     """
     prefixes = []
@@ -131,8 +132,9 @@ def matching_blocks(
     most = F.array_max(F.transform(named, lambda words: F.size(F.array_intersect("notice", words))))
     return (
         blocks.select("_row", "block", F.explode(F.array(known)).alias("words"))
-        .select("_row", "block", "words", F.explode("words").alias("word"))
+        .select("_row", "block", "words", F.posexplode("words").alias("place", "word"))
         .join(F.broadcast(table), "word")  # as many rows as the notices have words, at most
+        .where(F.size("words") - F.col("place") >= F.col("needed"))
         .where((F.size(common) >= F.col("needed")) & (F.element_at(common, 1) == F.col("word")))
         .select("_row", "label", "notice", "needed", F.explode(F.array(most)).alias("most"))
         .where("most >= needed")
