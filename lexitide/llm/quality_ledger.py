@@ -1,15 +1,20 @@
-"""Quality rules as a ledger: measure once, store the failures as bits, apply policies later."""
+"""Quality rules as a ledger: measure once, store the failures as bits, apply policies later.
+
+``stored_ledger`` writes the ledger of a corpus. Verdicts of any policy and the effect of
+each rule are then read from it, and no text is measured again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitide.session import table_path
+from lexitide.session import stash, table_path
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -91,6 +96,12 @@ def ledger(rows: DataFrame, key: str, text: Column) -> DataFrame:
     return rows.select(F.col(key), measures(text).alias("_m")).select(key, "_m.*", failures(F.col("_m")).alias("failures"))
 
 
+def stored_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger of all documents, written once under the checkpoint folder; ``inputFiles()`` tells where."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    return stash(ledger(docs, "doc_id", F.col("text")), "quality-ledger")
+
+
 def passes(failed: Column, policy: str) -> Column:
     """Whether failure bits pass a policy."""
     return failed.bitwiseAND(F.lit(mask(POLICIES[policy])).cast("long")) == 0
@@ -127,8 +138,7 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str, policy: str = "prose-1") -> DataFrame:
     """Measures and verdict of every document: ``doc_id``, the measures, ``base_failed, kept, failures``."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    entries = ledger(docs, "doc_id", F.col("text"))
+    entries = stored_ledger(spark, tables_dir)
     passed = lambda name: passes(F.col("failures"), name)
     return entries.select(
         "doc_id",
@@ -141,3 +151,10 @@ def document_quality(spark: SparkSession, tables_dir: str, policy: str = "prose-
         (passed("base-1") & passed(policy)).alias("kept"),
         "failures",
     )
+
+
+def rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each rule does in each policy, over all documents: ``policy, rule, rejected, rejected_alone, rejected_without``."""
+    entries = stored_ledger(spark, tables_dir)
+    found = [ablation(entries, policy).select(F.lit(policy).alias("policy"), "*") for policy in POLICIES]
+    return reduce(DataFrame.unionByName, found)
