@@ -8,6 +8,8 @@ threshold that is calibrated on labelled URLs the models haven't seen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +135,15 @@ def calibrated_threshold(scored: DataFrame, accepted: str) -> float:
     return threshold
 
 
+def named_parts(rules: dict[str, str]) -> str:
+    """A pattern of the host labels and path segments that rules name.
+
+    The models see no URL's text with these parts, or they would only learn the rules again.
+    """
+    parts = sorted({part for rule in rules for part in re.split("[./]", rule) if part})
+    return f"(?<![a-z0-9-])({'|'.join(map(re.escape, parts))})(?![a-z0-9-])" if parts else "(?!)"
+
+
 def judge_urls(pages: DataFrame, key: str, url: str, rules: dict[str, str]) -> DataFrame:
     """Verdict on every URL. Returns ``key, host, path, rule, verdict, score``.
 
@@ -141,7 +152,8 @@ def judge_urls(pages: DataFrame, key: str, url: str, rules: dict[str, str]) -> D
     Repeated rows are judged one by one, and an empty table gives an empty result.
     """
     host, path = host_and_path(F.col(url))
-    text = F.regexp_replace(F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", "")), "[0-9]", "0")
+    address = F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", ""))
+    text = F.regexp_replace(F.regexp_replace(address, named_parts(rules), ""), "[0-9]", "0")
     parsed = (
         pages.select(F.col(key), host.alias("host"), path.alias("path"), F.regexp_replace(text, "[^a-z0./_-]", "~").alias("_text"))
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
