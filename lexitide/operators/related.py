@@ -37,6 +37,26 @@ def part_count(products: int, n_topics: int, cores: int) -> int:
     return max(math.ceil(math.sqrt(2 * blocks)), math.ceil(n_topics / TOPICS_PER_PART))
 
 
+def _dealt(features: DataFrame, parts: int) -> DataFrame:
+    """``block, apart, topics, others``: the topics of each feature for every pair of parts that has it.
+
+    Every block is a partition of its own, so no task sums the pairs of two blocks.
+    """
+    block = F.col("b.part") * (F.col("b.part") + 1) / 2 + F.col("a.part")  # numbers the pairs of parts from 0
+    return (
+        features.select("parts", F.explode("parts").alias("a"))
+        .select("a", F.explode("parts").alias("b"))
+        .where("a.part <= b.part")
+        .select(
+            block.cast("int").alias("block"),
+            (F.col("a.part") < F.col("b.part")).alias("apart"),
+            "a.topics",
+            F.col("b.topics").alias("others"),
+        )
+        .repartitionById(parts * (parts + 1) // 2, "block")
+    )
+
+
 def closest_topics(entries: DataFrame, n_topics: int, top_n: int = 10, precision: int = 12) -> DataFrame:
     """``topic_id, rank, other_id, common`` for the ``top_n`` topics with most in common with each.
 
@@ -55,19 +75,12 @@ def closest_topics(entries: DataFrame, n_topics: int, top_n: int = 10, precision
         .agg(F.collect_list(F.struct("part", "topics")).alias("parts"), F.sum(F.size("topics")).alias("n"))
         .where("n > 1")
     )
-    block = ["part_a", "part_b"]
-    dealt = (
-        features.select("parts", F.explode("parts").alias("a"))
-        .select("a", F.explode("parts").alias("b"))
-        .where("a.part <= b.part")
-        .select(F.col("a.part").alias("part_a"), F.col("b.part").alias("part_b"), "a.topics", F.col("b.topics").alias("others"))
-        .repartition(parts * (parts + 1) // 2, *block)
-    )
+    dealt = _dealt(features, parts)
     sums = (
-        dealt.select(*block, F.explode("topics").alias("a"), "others")
-        .select(*block, "a", F.explode("others").alias("b"))
-        .where("part_a < part_b OR a.topic_id < b.topic_id")
-        .groupBy(*block, F.col("a.topic_id").alias("id_a"), F.col("b.topic_id").alias("id_b"))
+        dealt.select("block", "apart", F.explode("topics").alias("a"), "others")
+        .select("block", "apart", "a", F.explode("others").alias("b"))
+        .where("apart OR a.topic_id < b.topic_id")
+        .groupBy("block", F.col("a.topic_id").alias("id_a"), F.col("b.topic_id").alias("id_b"))
         .agg(F.sum(F.col("a.weight") * F.col("b.weight")).alias("common"))
         .where("common > 0")
     )
@@ -75,14 +88,14 @@ def closest_topics(entries: DataFrame, n_topics: int, top_n: int = 10, precision
         F.struct(F.col("id_a").alias("topic_id"), F.col("id_b").alias("other_id")),
         F.struct(F.col("id_b").alias("topic_id"), F.col("id_a").alias("other_id")),
     )
-    pairs = sums.select(*block, "common", F.explode(both).alias("pair")).select(*block, "pair.*", "common")
+    pairs = sums.select("block", "common", F.explode(both).alias("pair")).select("block", "pair.*", "common")
     order = [score_key(F.col("common"), precision).desc(), F.asc("other_id")]
 
     def best(of: DataFrame, *within: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*within, "topic_id").orderBy(*order))
         return of.withColumn("rank", place).where(F.col("rank") <= top_n)
 
-    return best(best(pairs, *block).drop(*block, "rank")).select("topic_id", "rank", "other_id", "common")
+    return best(best(pairs, "block").drop("block", "rank")).select("topic_id", "rank", "other_id", "common")
 
 
 def _per_topic(big: DataFrame, topics: DataFrame, n_topics: int, key: str = "topic_id") -> DataFrame:

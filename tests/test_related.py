@@ -34,6 +34,13 @@ def test_closest_topics_equal_all_pairs_however_they_are_dealt(spark, monkeypatc
     assert {tuple(r) for r in got} == brute_force(entries, 4) and len(got) == len(set(got))
 
 
+def test_every_pair_of_parts_has_a_partition_of_its_own(spark):
+    topics = "array(named_struct('topic_id', id, 'weight', 1))"
+    features = spark.sql(f"SELECT array_agg(named_struct('part', id, 'topics', {topics})) AS parts FROM range(9)")
+    dealt = related._dealt(features, 9)
+    assert dealt.groupBy(related.F.spark_partition_id()).count().where("count = 1").count() == 45
+
+
 def test_parts_grow_with_the_work_and_the_topics():
     assert related.part_count(0, 0, 8) == 4
     assert related.part_count(10**12, 30_000, 8) == 317  # 50,000 blocks
