@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from compare import diff, duck
 
@@ -72,3 +74,32 @@ def test_large_model_path_gives_the_same_rows(spark, data_root, no_broadcast, na
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     got = [tuple(r) for r in df.collect()]
     assert not diff(got, duck(tables, ORACLE_SQL[name]))
+
+
+@pytest.mark.parametrize("name", ["classify_messages", "best_topic", "top_k_candidates"])
+def test_best_candidates_need_no_row_for_each_posting(spark, data_root, no_broadcast, monkeypatch, name):
+    monkeypatch.setattr(scoring, "_in_blocks", None)
+    monkeypatch.setattr(scoring, "POSTINGS_PER_TASK", 500)
+    monkeypatch.setattr(scoring, "SETS_PER_ROW", 3)
+    tables = os.path.join(data_root, "sf0.001")
+    got = [tuple(r) for r in getattr(jobs, f"{name}_job")(spark, tables).collect()]
+    assert not diff(got, duck(tables, ORACLE_SQL[name]))
+
+
+@pytest.mark.parametrize("low", [-3, 0, 1])
+def test_best_topics_of_posting_arrays(low):
+    """Many ties, and scores of 0 and less, against sums in plain Python."""
+    draw = np.random.default_rng(low + 3)
+    lists = [
+        [{"topic_id": int(t) * 3, "weight": float(draw.integers(low, 4))} for t in draw.permutation(400)[:n]]
+        for n in (400, 250, 30, 3)
+    ]
+    kind = pa.list_(pa.struct([("topic_id", pa.int32()), ("weight", pa.float64())]))
+    arrays = scoring.PostingArrays(pa.chunked_array([["a", "b", "c", "d"]]), pa.chunked_array([pa.array(lists, kind)]))
+    for words in ([0], [1, 2], [0, 1, 2, 3], [2], [3]):
+        sums = {}
+        for posting in (p for w in words for p in lists[w]):
+            sums[posting["topic_id"]] = sums.get(posting["topic_id"], 0) + posting["weight"]
+        wanted = sorted(sums.items(), key=lambda x: (-x[1], x[0]))[:10]
+        ids, scores = arrays.best(np.array(words), 10, 1e12)
+        assert list(zip(ids.tolist(), scores.tolist())) == wanted
