@@ -103,3 +103,19 @@ def test_best_topics_of_posting_arrays(low):
         wanted = sorted(sums.items(), key=lambda x: (-x[1], x[0]))[:10]
         ids, scores = arrays.best(np.array(words), 10, 1e12)
         assert list(zip(ids.tolist(), scores.tolist())) == wanted
+
+
+def test_groups_of_topics_leave_out_what_cannot_win(spark, monkeypatch):
+    """The rows to rank don't grow with the number of groups, and a negative weight switches the bound off."""
+    monkeypatch.setattr(scoring, "POSTINGS_PER_TASK", 20)
+    rows = spark.createDataFrame([(["a", "b"], 1), (["a", "c"], 1)], "words array<string>, n_records long")
+    rows = rows.select(*scoring.set_key_columns(), "words", "n_records")
+    weights = [("a", t, t / 1000) for t in range(1000)] + [("b", 5, 2.0), ("c", 999, -0.5)]
+    post = spark.createDataFrame(weights, "word string, topic_id int, weight double")
+    found = scoring._best_scores(scoring.WordSets(rows, 2, 4, 1, 2_002), post, len(weights), 12, 10)
+    by_set = {tuple(r.words): (r.set_h1, r.set_h2) for r in rows.collect()}
+    got = {words: [r for r in found.collect() if (r.set_h1, r.set_h2) == key] for words, key in by_set.items()}
+    best = {words: sorted(rows, key=lambda r: -r.score)[:10] for words, rows in got.items()}
+    assert len(got["a", "b"]) <= 20
+    assert [r.topic_id for r in best["a", "b"]] == [5, *range(999, 990, -1)]
+    assert [r.topic_id for r in best["a", "c"]] == [*range(998, 988, -1)]
