@@ -316,17 +316,24 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _sets(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Digest and shingles of every text."""
+    """The shingles of every node once, from texts that may belong to it."""
     import xxhash
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler(rule.words)
+        shingles, seen = Shingler(rule.words), set()
         for batch in batches:
-            own = [shingles(text.as_py()) for text in batch.column("text")]
-            digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in own], pa.binary())
-            slices = [[s[s % np.uint64(SLICES) == i].view(np.int64) for s in own] for i in range(SLICES)]
+            nodes, sets = [], []
+            for node, digest, text in zip(batch.column("node").to_pylist(), batch.column("digest").to_pylist(), batch.column("text")):
+                if node in seen:
+                    continue
+                own = shingles(text.as_py())
+                if xxhash.xxh3_128_digest(own.tobytes()) == digest:  # else another text with the same id
+                    seen.add(node)
+                    nodes.append(node)
+                    sets.append(own)
+            slices = [[s[s % np.uint64(SLICES) == i].view(np.int64) for s in sets] for i in range(SLICES)]
             columns = [pa.array(s, pa.list_(pa.int64())) for s in slices]
-            yield pa.RecordBatch.from_arrays([digests, *columns], ["digest", *SLICE_NAMES])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), *columns], ["node", *SLICE_NAMES])
 
     return read
 
@@ -365,10 +372,13 @@ def _untested_pairs(blocks: DataFrame, nodes: DataFrame, fine: DataFrame, tested
         other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
         both = F.least("chunk", "_other") * F.col("chunks") + F.greatest("chunk", "_other")
         blocks = blocks.withColumn("_other", other).withColumn("chunk", both).drop("_other")
-    rows = blocks.join(nodes, "node")
-    if tested is not None:  # blocks whose texts are all linked are done; the others get the finer points
+    if tested is None:
+        rows = blocks.join(nodes, "node")
+    else:  # blocks whose texts are all linked are done; the others get the points, and finer ones too
+        rows = blocks.join(nodes.select("node", "root"), "node")
         roots = rows.groupBy("shingle", "chunk").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        rows = rows.join(roots.where("low < high"), ["shingle", "chunk"], "left_semi").join(fine, "node")
+        points = nodes.select("node", "n", "point").join(fine, "node")
+        rows = rows.join(roots.where("low < high"), ["shingle", "chunk"], "left_semi").join(points, "node")
     pairs = (
         rows.repartition("shingle", "chunk")
         .sortWithinPartitions("shingle", "chunk", "node")
@@ -385,12 +395,14 @@ def _untested_pairs(blocks: DataFrame, nodes: DataFrame, fine: DataFrame, tested
 
 
 def _shingle_sets(texts: DataFrame, classes: DataFrame, wanted: DataFrame, rule: Rule) -> DataFrame:
-    """``node`` and the slices of its shingles, for the wanted nodes."""
+    """``node`` and the slices of its shingles, for the wanted nodes.
+
+    The sets are larger than the texts, so only the texts are shuffled. All rows with
+    the same id are in one partition, which makes each set once.
+    """
     ids = classes.join(wanted.distinct(), "node", "left_semi").select("node", "digest", F.col("first").alias("id"))
-    own = texts.join(ids.select("id").distinct(), "id", "left_semi").mapInArrow(
-        _sets(rule), ", ".join(["digest binary", *(f"{s} array<long>" for s in SLICE_NAMES)])
-    )
-    return stash(own.join(ids, "digest").dropDuplicates(["node"]).select("node", *SLICE_NAMES), "ngram-sets")
+    own = texts.where("id is not null").repartition("id").join(ids, "id").select("node", "digest", "text")
+    return stash(own.mapInArrow(_sets(rule), ", ".join(["node long", *(f"{s} array<long>" for s in SLICE_NAMES)])), "ngram-sets")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
@@ -443,6 +455,7 @@ def linked_texts(rows: DataFrame, key: str, text: str, words: int = 5, percent:
     while True:
         pairs = _untested_pairs(blocks, nodes, classes.select("node", "fine"), tested, rule, most)
         new, more = pairs.agg(F.count("a"), F.max("more")).first()
+        last = not more and (tested is not None or blocks.where("chunks > 1").isEmpty())  # these are all pairs there are
         if new:
             fresh = pairs.where("a is not null").select("a", "b")
             if sets is None:  # every text that has a candidate at all is in a pair of the first round
@@ -454,10 +467,10 @@ def linked_texts(rows: DataFrame, key: str, text: str, words: int = 5, percent:
                 "ngram-nodes",
             )
             tested = fresh if tested is None else tested.union(fresh)
-        elif not more:
-            if tested is not None or blocks.where("chunks > 1").isEmpty():
-                break
+        elif not more and not last:
             tested = pairs.select("a", "b").where("a is not null")  # none, but now the chunks must meet
+        if last:
+            break
         most *= 64
     members = classes.select("digest", "node", "first").join(nodes.select("node", "root"), "node")
     smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
