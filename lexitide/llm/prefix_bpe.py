@@ -151,7 +151,7 @@ def round_trip(spark: SparkSession, rank_lines: bytes) -> Callable[[Column], Col
         vocabulary = PrefixBpe(read_ranks(shared.value))
         encoder = vocabulary.text_encoder()
         for batch in texts:
-            ids = [encoder.text(t or "") for t in batch]
+            ids = encoder.texts(t or "" for t in batch)
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([vocabulary.decode(i) for i in ids], dtype=object)})
 
     return encode

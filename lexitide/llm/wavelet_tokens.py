@@ -7,7 +7,9 @@ before a position, and where its k-th occurrence is, without unpacking the rest.
 
 from __future__ import annotations
 
+import codecs
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -134,16 +136,17 @@ def unit_encoder(tokenizer_json: str, bytes_of: np.dtype) -> UnitCache:
     # Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [b for b in range(256) if b not in printable]
-    letters = {b: chr(0x100 + i) for i, b in enumerate(others)}
-
-    space, pieces = letters[ord(" ")], regex.compile(PIECES)
+    letters = "".join(chr(b if b in printable else 0x100 + others.index(b)) for b in range(256))
+    pieces = regex.compile(PIECES)
 
     def encode(unit: str) -> bytes:
-        parts = [unit] if unit.lstrip(" ").isalpha() else pieces.findall(unit)
-        if len(parts) != 1:
+        word = unit.rstrip(string.punctuation)
+        if word.lstrip(" ").isalpha():  # most units are a word, or a word and a piece of signs
+            if len(word) < len(unit):
+                return known[word] + known[unit[len(word) :]]
+        elif len(parts := pieces.findall(unit)) != 1:
             return b"".join(map(known.__getitem__, parts))
-        plain = unit.isascii() and unit.isprintable()
-        written = unit.replace(" ", space) if plain else unit.encode().decode("latin-1").translate(letters)
+        written, _ = codecs.charmap_decode(unit.encode(), "strict", letters)
         return array(bytes_of.char, [t.id for t in model.tokenize(written)]).tobytes()
 
     known = UnitCache(encode, CACHED)
@@ -182,9 +185,9 @@ def write_shards(
 
         for batch in batches:
             part = batch.column("part")[0].as_py() if batch.num_rows else part
-            for i, document in zip(batch.column("key"), batch.column("text")):
-                made.append(encoder.text(document.as_py()) + end)
-                keys.append(i.as_py())
+            for i, ids in zip(batch.column("key").to_pylist(), encoder.texts(batch.column("text").to_pylist())):
+                made.append(ids + end)
+                keys.append(i)
                 size += len(made[-1]) // 2
                 if size >= shard_tokens:
                     yield closed()

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from lexitide.llm import prefix_bpe, wavelet_tokens
+from lexitide.llm.units import UnitCache
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 
@@ -28,6 +29,20 @@ def vocabulary():
     return prefix_bpe.PrefixBpe(prefix_bpe.read_ranks(prefix_bpe.read_rank_file(TOKENIZERS)))
 
 
+def test_texts_are_encoded_together_as_one_by_one():
+    looked_up = []
+
+    class Units(UnitCache):
+        def __getitem__(self, unit):
+            looked_up.append(unit)
+            return super().__getitem__(unit)
+
+    texts = [*odd_texts(2_000), "", " ", "a ", " a", "a  b", "a   b"]
+    assert UnitCache(str.encode).texts(texts) == [t.encode() for t in texts]
+    assert Units(str.encode).texts(["x a a b", "x b a"]) == [b"x a a b", b"x b a"]
+    assert sorted(looked_up) == [" a", " b", "x", "x"]
+
+
 def test_wavelet_matrix_answers_like_the_sequence():
     draw = np.random.default_rng(3)
     for n in (0, 1, 7, 4096, 9_001):
