@@ -105,6 +105,30 @@ def test_best_topics_of_posting_arrays(low):
         assert list(zip(ids.tolist(), scores.tolist())) == wanted
 
 
+def test_a_known_bound_spares_reading_all_postings(monkeypatch):
+    """The best topics of several sets, ties included, without the sums over every topic."""
+    draw = np.random.default_rng(5)
+    n_topics, names = 3_000, ["a", "b", "c", "d"]
+    sizes = draw.integers(1, 200, n_topics)
+    lists = [[{"topic_id": int(t), "weight": 1.0 / int(sizes[t])} for t in draw.permutation(n_topics)[:n]] for n in (3_000, 2_000, 900, 40)]
+    kind = pa.list_(pa.struct([("topic_id", pa.int32()), ("weight", pa.float64())]))
+    arrays = scoring.PostingArrays(pa.chunked_array([names]), pa.chunked_array([pa.array(lists, kind)]))
+    sets = [[0, 1], [0, 1, 2, 3], [], [2], [1, 3]]
+    alone = [arrays.best(np.array(words), 10, 1e12) if words else ([], []) for words in sets]
+    rows, words = np.repeat(np.arange(5), [len(s) for s in sets]), np.array([w for s in sets for w in s])
+    least = np.array([scores[-1] if len(scores) else -np.inf for _, scores in alone]) - 2e-12
+
+    def got():
+        return [(r, t, round(float(s), 12)) for r, t, s in zip(*arrays.best_of_sets(words, rows, 10, 1e12, least))]
+
+    wanted = [(n, t, round(float(s), 12)) for n, (ids, scores) in enumerate(alone) for t, s in zip(ids, scores)]
+    with monkeypatch.context() as patch:
+        patch.setattr(arrays, "best", None)
+        assert got() == wanted
+    least[[0, 3]] = -np.inf  # no bound is known for these two
+    assert sorted(got()) == sorted(wanted)
+
+
 def test_groups_of_topics_leave_out_what_cannot_win(spark, monkeypatch):
     """The rows to rank don't grow with the number of groups, and a negative weight switches the bound off."""
     monkeypatch.setattr(scoring, "POSTINGS_PER_TASK", 20)
