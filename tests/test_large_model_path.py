@@ -115,6 +115,7 @@ def test_a_known_bound_spares_reading_all_postings(monkeypatch):
     arrays = scoring.PostingArrays(pa.chunked_array([names]), pa.chunked_array([pa.array(lists, kind)]))
     sets = [[0, 1], [0, 1, 2, 3], [], [2], [1, 3]]
     alone = [arrays.best(np.array(words), 10, 1e12) if words else ([], []) for words in sets]
+    arrays.sort()
     rows, words = np.repeat(np.arange(5), [len(s) for s in sets]), np.array([w for s in sets for w in s])
     least = np.array([scores[-1] if len(scores) else -np.inf for _, scores in alone]) - 2e-12
 
@@ -129,6 +130,14 @@ def test_a_known_bound_spares_reading_all_postings(monkeypatch):
     assert sorted(got()) == sorted(wanted)
 
 
+def test_sorted_postings_give_the_same_labels(spark, data_root, no_broadcast, monkeypatch):
+    monkeypatch.setattr(scoring, "SORT_FROM", 0)
+    monkeypatch.setattr(scoring, "POSTINGS_PER_TASK", 2_000)
+    tables = os.path.join(data_root, "sf0.001")
+    got = [tuple(r) for r in jobs.top_k_candidates_job(spark, tables).collect()]
+    assert not diff(got, duck(tables, ORACLE_SQL["top_k_candidates"]))
+
+
 def test_groups_of_topics_leave_out_what_cannot_win(spark, monkeypatch):
     """The rows to rank don't grow with the number of groups, and a negative weight switches the bound off."""
     monkeypatch.setattr(scoring, "POSTINGS_PER_TASK", 20)
